@@ -79,7 +79,7 @@ def _field(value: Column, dtype: DataType) -> tuple[Column, Column]:
         typed = parsed.cast(dtype)
         ok = (kind == F.lit("STRING")) & parsed.isNotNull()
     elif isinstance(dtype, DateType):
-        typed = F.try_to_date(F.try_variant_get(value, "$", "string"), F.lit("yyyy-MM-dd"))
+        typed = F.try_to_date(F.try_variant_get(value, "$", "string"), "yyyy-MM-dd")
         ok = (kind == F.lit("STRING")) & typed.isNotNull()
     else:
         typed = F.try_variant_get(value, "$", dtype.simpleString())
