@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -42,21 +43,43 @@ def external_table(
     parts = f" PARTITIONED BY ({', '.join(quote(c) for c in partition_columns)})" if partition_columns else ""
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING {fmt}{parts} LOCATION '{location}'")
     if partition_columns:
-        spark.catalog.recoverPartitions(f"{database}.{table}")
+        recover_partitions(spark, f"{database}.{table}")
     return f"{database}.{table}"
 
 
+def recover_partitions(spark: SparkSession, name: str) -> None:
+    """Register partition folders found under a table's location.
+
+    A folder written by a streaming file sink lists its own files in its
+    metadata log, and Spark serves it as one unpartitioned relation; there is
+    nothing to recover then.
+    """
+    try:
+        spark.catalog.recoverPartitions(name)
+    except AnalysisException as err:
+        if "NOT_A_PARTITIONED_TABLE" not in str(err):
+            raise
+
+
 def catalog_scan(spark: SparkSession, name: str) -> DataFrame:
     """A registered table by its qualified ``database.table`` name (any case)."""
     return spark.table(name)
 
 
-def recreate_table(spark: SparkSession, df: DataFrame, database: str, table: str, fmt: str = "parquet") -> str:
-    """Drop the table if it exists, create it again and fill it with ``df``'s rows."""
+def recreate_table(
+    spark: SparkSession, df: DataFrame, database: str, table: str, location: str, fmt: str = "parquet"
+) -> str:
+    """Drop the table if it exists, create it again over ``location`` and fill it with ``df``'s rows.
+
+    The rows replace whatever the folder held, so running the job twice gives
+    the same table.
+    """
     create_database(spark, database)
     name = qualified(database, table)
     spark.sql(f"DROP TABLE IF EXISTS {name}")
-    df.write.format(fmt).mode("overwrite").saveAsTable(f"{database}.{table}")
+    df.write.format(fmt).mode("overwrite").save(location)
+    cols = ", ".join(f"{quote(f.name)} {f.dataType.simpleString()}" for f in df.schema.fields)
+    spark.sql(f"CREATE TABLE {name} ({cols}) USING {fmt} LOCATION '{location}'")
     return f"{database}.{table}"
 
 
