@@ -6,18 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lakefeed.operators import listings, quality
 from lakefeed.schemas import CAR_LISTING_WIDTHS
-from lakefeed.session import read_source
+from lakefeed.session import read_source, spread
 
 
 def csv_bulk_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Listing lines loaded by position into the declared column types."""
-    parsed = listings.parse_listing_lines(read_source(spark, source_dir, "car_listing_lines"))
+    parsed = listings.parse_listing_lines(spread(read_source(spark, source_dir, "car_listing_lines")))
     return listings.loaded(parsed)
 
 
 def rejected_lines_per_file(spark: SparkSession, source_dir: str) -> DataFrame:
     """Lines not loaded, counted by file."""
-    parsed = listings.parse_listing_lines(read_source(spark, source_dir, "car_listing_lines"))
+    parsed = listings.parse_listing_lines(spread(read_source(spark, source_dir, "car_listing_lines")))
     return listings.rejected_per_file(parsed)
 
 

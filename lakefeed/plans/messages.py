@@ -13,14 +13,14 @@ from lakefeed.functions import payloads
 from lakefeed.functions.timestamps import format_iso, format_seconds, ingest_columns, parse_zoneless, time_prefix
 from lakefeed.operators import aggregates, dedup, routing, transforms, windows
 from lakefeed.schemas import SENSOR, flat_schema
-from lakefeed.session import ensure_utc, read_source
+from lakefeed.session import ensure_utc, read_source, spread
 
 DAY_TEMPLATE = "year=!{timestamp:yyyy}/month=!{timestamp:MM}/day=!{timestamp:dd}/"
 
 
 def _messages(spark: SparkSession, source_dir: str) -> DataFrame:
     ensure_utc(spark)
-    return read_source(spark, source_dir, "messages")
+    return spread(read_source(spark, source_dir, "messages"))
 
 
 def decode_json(spark: SparkSession, source_dir: str) -> DataFrame:

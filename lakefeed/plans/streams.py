@@ -18,7 +18,7 @@ from lakefeed.functions import payloads
 from lakefeed.functions.timestamps import INGEST_COLUMNS
 from lakefeed.operators import aggregates, joins, windows
 from lakefeed.schemas import CATALOG_SALES, ENVELOPE, HEART_RATE, SENSOR, TICK, flat_schema
-from lakefeed.session import ensure_utc, join_path, read_source, run_folder
+from lakefeed.session import ensure_utc, join_path, read_source, run_folder, spread
 from lakefeed.sinks import delivery
 from lakefeed.sources import catalog
 from lakefeed.streaming import landing, relays
@@ -30,9 +30,16 @@ SENSOR_FIELDS = [f.name for f in SENSOR.fields]
 LANDED_SCHEMA = StructType(SENSOR.fields + [StructField(c, StringType()) for c in INGEST_COLUMNS])
 
 
-def message_stream(spark: SparkSession, source_dir: str, max_files: int | None = None) -> DataFrame:
+def message_stream(spark: SparkSession, source_dir: str, max_files: int | None = None, parallel: bool = True) -> DataFrame:
+    """The messages table replayed as a stream.
+
+    The replay reads whole files, so a micro-batch of one file would be one
+    task; with ``parallel`` each batch is spread over the cluster's cores
+    before decoding.  A broker source with many partitions needs no spreading.
+    """
     ensure_utc(spark)
-    return table_stream(spark, source_dir, "messages.parquet", ENVELOPE, max_files)
+    stream = table_stream(spark, source_dir, "messages.parquet", ENVELOPE, max_files)
+    return stream.repartition(spark.sparkContext.defaultParallelism) if parallel else stream
 
 
 def land_sensor_stream(
@@ -165,7 +172,7 @@ def ticker_top_k(spark: SparkSession, source_dir: str, k: int = 5, delay: str =
     input ends are closed by ranking their rows in one batch.
     """
     root = run_folder(spark, "ticker_top_k")
-    inferred = payloads.infer_payload_schema(read_source(spark, source_dir, "messages").where(F.col("topic") == payloads.TICK_TOPIC))
+    inferred = payloads.infer_payload_schema(spread(read_source(spark, source_dir, "messages")).where(F.col("topic") == payloads.TICK_TOPIC))
     kinds = {r["column_name"]: r["data_type"] for r in inferred.limit(10_000).collect()}
     schema = StructType([StructField(n, StringType() if t in ("string", "struct", "array") else _simple(t)) for n, t in sorted(kinds.items())])
     ticks = landing.decoded_stream(message_stream(spark, source_dir), schema, topic=payloads.TICK_TOPIC)
@@ -176,7 +183,7 @@ def ticker_top_k(spark: SparkSession, source_dir: str, k: int = 5, delay: str =
         "checkpointLocation", checkpoint_folder(spark, "ticker_top_k")
     )
     query = drain(writer)
-    batch_ticks = landing.decoded_stream(read_source(spark, source_dir, "messages"), schema, topic=payloads.TICK_TOPIC)
+    batch_ticks = landing.decoded_stream(spread(read_source(spark, source_dir, "messages")), schema, topic=payloads.TICK_TOPIC)
     remaining = windows.rank_top_k(
         stream_windows.still_open(windows.tumbling_counts(batch_ticks, "ingest_ts", "TICKER", "60 seconds"), final_watermark(query)),
         "TICKER", k,
@@ -223,7 +230,7 @@ def continuous_insert(spark: SparkSession, source_dir: str, max_ticker: int = 4,
 
     query = drain(counts.writeStream.outputMode("append").foreachBatch(_insert).option(
         "checkpointLocation", checkpoint_folder(spark, "continuous_insert")))
-    batch_ticks = landing.decoded_stream(read_source(spark, source_dir, "messages"), TICK, topic=payloads.TICK_TOPIC)
+    batch_ticks = landing.decoded_stream(spread(read_source(spark, source_dir, "messages")), TICK, topic=payloads.TICK_TOPIC)
     rest = stream_windows.still_open(windows.tumbling_counts(batch_ticks, "ingest_ts", "TICKER", "60 seconds"), final_watermark(query))
     _insert(rest, -1)
     return _read_batches(spark, out, CONTINUOUS_OUTPUT)

@@ -71,3 +71,18 @@ def local_path(path: str) -> str:
 
 def exists(path: str) -> bool:
     return os.path.exists(local_path(path))
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a batch scan over the cluster's cores before per-row heavy work.
+
+    A large input already arrives in many splits and is returned unchanged.
+    A small one -- a single file with one row group is one task -- is
+    redistributed round-robin, so decoding and parsing use every core.
+    """
+    if df.isStreaming:
+        return df
+    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= want:
+        return df
+    return df.repartition(want)
