@@ -39,6 +39,10 @@ def partitioned_sink(spark: SparkSession, source_dir: str, output_root: str | No
     return back.groupBy("quarter").agg(F.count(F.lit(1)).alias("rows"))
 
 
+PARQUET_SINK_SQL = "SELECT * FROM shipments"
+PARTITIONED_SINK_SQL = "SELECT CAST(quarter AS VARCHAR) AS quarter, count(*) AS rows FROM shipments GROUP BY 1"
+
+
 def csv_sink(spark: SparkSession, source_dir: str, output_root: str | None = None) -> DataFrame:
     """Write warehouses as CSV and read them back with the declared types."""
     path = (output_root or run_folder(spark, "csv_sink")) + "/warehouse"
@@ -46,18 +50,48 @@ def csv_sink(spark: SparkSession, source_dir: str, output_root: str | None = Non
     return lake_files.csv_read(spark, path, WAREHOUSE)
 
 
+CSV_SINK_SQL = "SELECT * FROM warehouse"
+
+
 def discover_partitions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Partitions, data files and bytes of the landing and shipment tables."""
     listing = read_source(spark, source_dir, "file_listing")
     return catalog.partition_values(listing, [LANDING_ROOT, SHIPMENTS_ROOT])
 
 
+_DATA_FILES = """
+SELECT '{root}' AS table_root, path, size_bytes, string_split(substr(path, {start}), '/') AS parts
+FROM file_listing WHERE starts_with(path, '{root}')
+"""
+DISCOVER_PARTITIONS_SQL = " UNION ALL ".join(
+    f"""
+    SELECT table_root, array_to_string(list_filter(parts[1:len(parts) - 1], lambda x: contains(x, '=')), '/') AS partition,
+           count(*) AS files, CAST(sum(size_bytes) AS BIGINT) AS bytes
+    FROM ({_DATA_FILES.format(root=root, start=len(root) + 1)})
+    WHERE NOT (parts[len(parts)] LIKE '\\_%' ESCAPE '\\' OR parts[len(parts)] LIKE '.%')
+      AND NOT parts[len(parts)] LIKE '%.tmp' AND parts[len(parts)] <> ''
+      AND len(list_filter(parts[1:len(parts) - 1], lambda x: x IN ('checkpoint', '_spark_metadata', '_temporary'))) = 0
+    GROUP BY table_root, partition
+    """
+    for root in (LANDING_ROOT, SHIPMENTS_ROOT)
+)
+
+
 def discover_with_exclusions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Data files of the landing table, skipping checkpoint and metadata folders."""
     listing = read_source(spark, source_dir, "file_listing")
     return catalog.files_without_excluded(listing, LANDING_ROOT, LANDING_EXCLUDES)
 
 
+DISCOVER_WITH_EXCLUSIONS_SQL = f"""
+SELECT path, size_bytes FROM file_listing
+WHERE starts_with(path, '{LANDING_ROOT}')
+  AND NOT regexp_matches(substr(path, {len(LANDING_ROOT) + 1}), '(^|/)[_.]')
+  AND NOT regexp_matches(substr(path, {len(LANDING_ROOT) + 1}), '^checkpoint/')
+  AND NOT regexp_matches(substr(path, {len(LANDING_ROOT) + 1}), '^_spark_metadata/')
+"""
+
+
 def discover_jdbc_tables(
     spark: SparkSession, source_dir: str, include: str = "testdb/%", database: str = "source_catalog"
 ) -> DataFrame:
@@ -72,6 +106,12 @@ def discover_jdbc_tables(
     return columns
 
 
+DISCOVER_JDBC_TABLES_SQL = """
+SELECT DISTINCT db_name, table_name, ordinal_position, column_name, data_type, is_nullable <> 'NO' AS nullable
+FROM source_columns WHERE db_name = 'testdb'
+"""
+
+
 def register_source_tables(spark: SparkSession, columns: DataFrame, database: str, max_columns: int = 100_000) -> list[str]:
     """Declare one catalog table per matched source table.
 

@@ -171,6 +171,9 @@ def discover_stream_schema(spark: SparkSession, source_dir: str) -> DataFrame:
     return payloads.infer_payload_schema(env)
 
 
+STREAM_REPLAY_SQL = "SELECT DISTINCT * FROM messages WHERE topic = 'sensor-readings'"
+
+
 def stream_replay(spark: SparkSession, source_dir: str, topic: str = payloads.SENSOR_TOPIC,
                   start: dict[int, int] | None = None, end: dict[int, int] | None = None) -> DataFrame:
     """A bounded slice of one topic as a batch table, each stored record once."""

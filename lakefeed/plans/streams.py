@@ -128,6 +128,9 @@ def raw_archive(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.text(join_path(root, "ops_log")).select(F.col("value").alias("line"))
 
 
+RAW_ARCHIVE_SQL = "SELECT decode(value) AS line FROM messages WHERE topic = 'ops/log' AND value IS NOT NULL"
+
+
 def _overwrite_snapshot(path: str) -> Callable[[DataFrame, int], None]:
     def _write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(path)
@@ -257,6 +260,12 @@ def stream_enrich(spark: SparkSession, source_dir: str, mode: str = "enrich") ->
     return spark.read.parquet(join_path(root, "sales"))
 
 
+STREAM_ENRICH_SQL = """
+SELECT cs_order_number, cs_item_sk, cs_warehouse_sk, w_warehouse_name, w_city
+FROM catalog_sales LEFT JOIN warehouse ON cs_warehouse_sk = w_warehouse_sk
+"""
+
+
 def stream_relay(spark: SparkSession, source_dir: str, topic: str = payloads.SENSOR_TOPIC,
                  target_topic: str = "sensor-relay") -> DataFrame:
     """Copy a topic's messages unchanged to a target log; (key, value) read back."""
@@ -267,6 +276,9 @@ def stream_relay(spark: SparkSession, source_dir: str, topic: str = payloads.SEN
     return spark.read.schema(ENVELOPE).parquet(out).select("key", "value")
 
 
+STREAM_RELAY_SQL = "SELECT key, value FROM messages WHERE topic = 'sensor-readings'"
+
+
 def stream_to_delivery(spark: SparkSession, source_dir: str, size_bytes: int = 5_000_000) -> DataFrame:
     """Ticks through buffered delivery into newline-separated files by arrival day.
 
@@ -303,6 +315,9 @@ def kafka_source(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.parquet(join_path(root, "records"))
 
 
+KAFKA_SOURCE_SQL = 'SELECT DISTINCT key, value, topic, "partition", "offset", "timestamp" AS ingest_ts FROM messages'
+
+
 def _count_received(spark: SparkSession, source_dir: str, starting: str) -> int:
     root = run_folder(spark, f"start_{starting}")
     ckpt = checkpoint_folder(spark, f"start_{starting}")
