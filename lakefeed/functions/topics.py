@@ -40,15 +40,37 @@ def filter_regex(topic_filter: str) -> str | None:
     return "^" + body + ("(/.*)?$" if multi else "$")
 
 
+def literal_prefix(topic_filter: str) -> str:
+    """The text every matching topic starts with: the levels before the first wildcard."""
+    levels = topic_filter.split("/")
+    lead = []
+    for level in levels:
+        if level in ("+", "#"):
+            break
+        lead.append(level)
+    if len(lead) == len(levels):
+        return topic_filter
+    prefix = "/".join(lead)
+    # '#' also matches the parent itself, so no separator is required after it.
+    return prefix if levels[len(lead)] == "#" else (prefix + "/" if lead else "")
+
+
 def topic_matches(topic_filter: str, topic: Column | str = "topic") -> Column:
-    """Boolean column: does the topic match the filter?"""
+    """Boolean column: does the topic match the filter?
+
+    Exact filters become an equality and wildcard filters an anchored regex
+    behind a literal-prefix test; both the equality and the prefix test reach
+    the Parquet scan as pushed filters.
+    """
     t = F.col(topic) if isinstance(topic, str) else topic
     regex = filter_regex(topic_filter)
     if regex is None:
         return F.lit(False)
     if "+" not in topic_filter and "#" not in topic_filter:
         return t == F.lit(topic_filter)
-    return t.rlike(regex)
+    prefix = literal_prefix(topic_filter)
+    matched = t.rlike(regex)
+    return t.startswith(prefix) & matched if prefix else matched
 
 
 def topic_matches_py(topic_filter: str, topic: str) -> bool:
