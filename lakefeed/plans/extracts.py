@@ -54,12 +54,8 @@ def land_incremental(
     """
     opts = table_options(options, table)
     src = jdbc.read_numeric_splits(spark, opts, split_col, splits, None) if splits and split_col else jdbc.read_table(spark, opts)
-    columns = src.columns
-    types = {f.name: f.dataType for f in src.schema.fields}
     extract = transforms.incremental_extract(src, cutoff_col, cutoff)
-    path = files.write_parquet(extract, lake_root, table, mode="overwrite", partition_by=[cutoff_col], dynamic_overwrite=True)
-    back = spark.read.parquet(path)
-    return back.select(*[F.col(c).cast(types[c]).alias(c) for c in columns])
+    return files.land_partitioned_extract(extract, lake_root, table, cutoff_col)
 
 
 # -- used-car listings ---------------------------------------------------------
@@ -97,7 +93,7 @@ def onboard_car_listings(
     typed = stored.select(
         F.col("id").cast("bigint"), *[F.col(c).cast(t) for c, t in _CAR_SPARK_TYPES.items()]
     )
-    raw_path = files.write_csv(typed, join_path(lake_root, "raw", CAR_TABLE))
+    raw_path = files.write_csv(typed, join_path(lake_root, "raw", CAR_TABLE), mode="overwrite")
     typed_path = files.write_parquet(typed, join_path(lake_root, "semantic"), CAR_TABLE, mode="overwrite")
     for layer, path, fmt in (("raw", raw_path, "csv"), ("semantic", typed_path, "parquet")):
         spark.sql(f"DROP TABLE IF EXISTS {catalog.qualified(database + '_' + layer, CAR_TABLE)}")

@@ -291,20 +291,41 @@ def stream_to_delivery(spark: SparkSession, source_dir: str, size_bytes: int = 5
     env = message_stream(spark, source_dir).where(F.col("topic") == F.lit(payloads.TICK_TOPIC))
 
     def _deliver(batch: DataFrame, batch_id: int) -> None:
-        placed = batch.join(delivery.assign_files(batch, size_bytes).select("partition", "offset", "file_no"),
-                            ["partition", "offset"])
-        staged, keys = delivery.with_template_columns(placed, delivery.DAY_FOLDERS, "timestamp")
-        lines = staged.select(F.coalesce(F.col("value").cast("string"), F.lit("")).alias("value"), *keys,
-                              F.lit(batch_id).alias("batch_id"), "partition", "file_no")
-        (lines.repartition("partition", "file_no").drop("partition", "file_no").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").option("lineSep", "\n")
-         .partitionBy(*keys, "batch_id").text(out))
+        _deliver_batch(batch, batch_id, out, size_bytes)
 
     drain(env.writeStream.foreachBatch(_deliver).option("checkpointLocation", checkpoint_folder(spark, "stream_to_delivery")))
     files = spark.read.schema("value string, year string, month string, day string, batch_id string").text(out)
     return files.select("year", "month", "day", F.col("value").cast("binary").alias("payload"))
 
 
+def start_delivery(
+    spark: SparkSession, envelope: DataFrame, out: str, checkpoint: str, size_bytes: int = 5_000_000,
+    interval_seconds: int = 60,
+):
+    """Start continuous delivery of a topic: a micro-batch every ``interval_seconds``.
+
+    Returns the running query; each batch is filed as in :func:`stream_to_delivery`.
+    """
+    from lakefeed.streaming.runner import interval_writer
+
+    def _deliver(batch: DataFrame, batch_id: int) -> None:
+        _deliver_batch(batch, batch_id, out, size_bytes)
+
+    return interval_writer(envelope.writeStream.foreachBatch(_deliver).option("checkpointLocation", checkpoint),
+                           interval_seconds).start()
+
+
+def _deliver_batch(batch: DataFrame, batch_id: int, out: str, size_bytes: int) -> None:
+    placed = batch.join(delivery.assign_files(batch, size_bytes).select("partition", "offset", "file_no"),
+                        ["partition", "offset"])
+    staged, keys = delivery.with_template_columns(placed, delivery.DAY_FOLDERS, "timestamp")
+    lines = staged.select(F.coalesce(F.col("value").cast("string"), F.lit("")).alias("value"), *keys,
+                          F.lit(batch_id).alias("batch_id"), "partition", "file_no")
+    (lines.repartition("partition", "file_no").drop("partition", "file_no").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").option("lineSep", "\n")
+     .partitionBy(*keys, "batch_id").text(out))
+
+
 def kafka_source(spark: SparkSession, source_dir: str) -> DataFrame:
     """All topics from the earliest offset until caught up, each stored record once."""
     root = run_folder(spark, "kafka_source")
@@ -352,7 +373,13 @@ def declare_heart_rate_table(spark: SparkSession, location: str, database: str =
     return catalog.external_table(spark, database, HEART_TABLE, HEART_RATE, location)
 
 
-def convert_health_stream(spark: SparkSession, envelope: DataFrame, table: str, out: str, errors: str, checkpoint: str) -> None:
+CONVERTED_BUFFER_BYTES = 64 * 1024 * 1024
+
+
+def convert_health_stream(
+    spark: SparkSession, envelope: DataFrame, table: str, out: str, errors: str, checkpoint: str,
+    buffer_bytes: int = CONVERTED_BUFFER_BYTES,
+) -> None:
     """Decode health topics with a registered table's schema and land Parquet.
 
     Each micro-batch is decoded once (persisted); decoded rows go to the
@@ -363,8 +390,13 @@ def convert_health_stream(spark: SparkSession, envelope: DataFrame, table: str,
     def _convert(batch: DataFrame, batch_id: int) -> None:
         decoded = landing.decoded_stream(batch, schema, topic_filter=payloads.HEALTH_FILTER, with_errors=True).persist()
         try:
-            good = decoded.where(F.col("error_type").isNull()).select(*[f.name for f in schema.fields])
-            good.write.mode("overwrite").parquet(join_path(out, f"batch={batch_id}"))
+            good = decoded.where(F.col("error_type").isNull())
+            # Buffered files: per source partition, in offset order, a new file
+            # starts every ``buffer_bytes`` of payload.
+            placed = good.join(delivery.assign_files(good, buffer_bytes).select("partition", "offset", "file_no"),
+                               ["partition", "offset"])
+            (placed.repartition("partition", "file_no").select(*[f.name for f in schema.fields])
+             .write.mode("overwrite").parquet(join_path(out, f"batch={batch_id}")))
             bad = decoded.where(F.col("error_type").isNotNull()).withColumnRenamed("ingest_ts", "timestamp")
             delivery.deliver_errors(bad, join_path(errors, f"batch={batch_id}"), mode="overwrite")
         finally:

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from lakefeed.functions.json_codec import encode_payload
 from lakefeed.operators import aggregates, joins, keys, quality, transforms
-from lakefeed.session import read_source
+from lakefeed.session import join_path, read_source, shared_root
+from lakefeed.sinks import files
 
 SOLD_DATE_CUTOFF = 2452539
 SALES_KEY = ["cs_item_sk", "cs_order_number"]
@@ -62,9 +63,17 @@ def filter_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 FILTER_ROWS_SQL = "SELECT * FROM shipments WHERE hazmat = 'H' AND shipmt_value >= 1000"
 
 
-def incremental_extract(spark: SparkSession, source_dir: str, cutoff: int = SOLD_DATE_CUTOFF) -> DataFrame:
-    """Sales on or after the sold-date cutoff."""
-    return transforms.incremental_extract(read_source(spark, source_dir, "catalog_sales"), "cs_sold_date_sk", cutoff)
+def incremental_extract(
+    spark: SparkSession, source_dir: str, cutoff: int = SOLD_DATE_CUTOFF, lake_root: str | None = None
+) -> DataFrame:
+    """Sales on or after the sold-date cutoff, landed by sold date; the landed rows.
+
+    Only the sold-date partitions present in this extract are replaced, so a
+    rerun with the same cutoff leaves the landed data as one run left it.
+    """
+    root = lake_root or join_path(shared_root(spark), "lake", "incremental_extract")
+    extract = transforms.incremental_extract(read_source(spark, source_dir, "catalog_sales"), "cs_sold_date_sk", cutoff)
+    return files.land_partitioned_extract(extract, root, "catalog_sales", "cs_sold_date_sk")
 
 
 INCREMENTAL_EXTRACT_SQL = f"SELECT * FROM catalog_sales WHERE cs_sold_date_sk >= {SOLD_DATE_CUTOFF}"

@@ -60,13 +60,27 @@ CSV_DIALECT = {
 }
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> str:
+def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
     """Write CSV with a header; columns of null type are dropped first."""
     clean = df.drop(*null_type_columns(df))
     _rebalance(clean, ()).write.mode(mode).options(**CSV_DIALECT).csv(path)
     return path
 
 
+def land_partitioned_extract(df: DataFrame, root: str, table: str, partition_col: str) -> DataFrame:
+    """Land an extract partitioned by one column, replacing only the partitions it holds.
+
+    Returns the landed rows read back with the extract's column order and types.
+    """
+    spark = df.sparkSession
+    types = {f.name: f.dataType for f in df.schema.fields}
+    path = write_parquet(df, root, table, mode="overwrite", partition_by=[partition_col], dynamic_overwrite=True)
+    from pyspark.sql import functions as F
+
+    back = spark.read.parquet(path)
+    return back.select(*[F.col(f"`{c}`").cast(types[c]).alias(c) for c in df.columns])
+
+
 def write_json(df: DataFrame, path: str, mode: str = "append", partition_by: Sequence[str] = ()) -> str:
     """JSON lines, one object per row, nulls written as null."""
     writer = _rebalance(df, partition_by).write.mode(mode).option("ignoreNullFields", "false").option(
