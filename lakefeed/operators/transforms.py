@@ -80,6 +80,9 @@ def python_row_filter(df: DataFrame, keep: Callable[[Row], bool]) -> DataFrame:
     batches.  Prefer :func:`filter_rows` with a Column predicate, which the
     optimizer can push into the scan.
     """
+    from lakefeed.session import ship_package
+
+    ship_package(df.sparkSession)
     cols = df.columns
 
     def _keep(record: Row) -> bool:

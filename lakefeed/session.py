@@ -86,3 +86,25 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     if df.rdd.getNumPartitions() >= want:
         return df
     return df.repartition(want)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``lakefeed`` importable in Python workers (for data sources and UDFs).
+
+    The package is zipped once per application and added with ``addPyFile``,
+    which distributes it to every executor.  Installing the package on the
+    cluster makes this a no-op in effect.
+    """
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    import shutil
+
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    staging = tempfile.mkdtemp(prefix="lakefeed-pkg-")
+    archive = shutil.make_archive(os.path.join(staging, "lakefeed"), "zip", os.path.dirname(package_dir), "lakefeed")
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(app)
