@@ -112,8 +112,11 @@ def batch_hook(spark: SparkSession, source_dir: str, hook: Callable[[DataFrame],
     root = run_folder(spark, "batch_hook")
     path = join_path(root, "sensor")
     rows = landing.with_ingest_columns(landing.decoded_stream(message_stream(spark, source_dir), SENSOR, topic=payloads.SENSOR_TOPIC))
-    drain(landing.landing_writer(rows, checkpoint_folder(spark, "batch_hook"), hook=hook), path)
-    return spark.read.option("basePath", path).parquet(path)
+    staged = rows if hook is None else hook(rows)
+    drain(landing.landing_writer(staged, checkpoint_folder(spark, "batch_hook")), path)
+    data = [f for f in staged.schema.fields if f.name not in INGEST_COLUMNS]
+    schema = StructType(data + [StructField(c, StringType()) for c in INGEST_COLUMNS])
+    return spark.read.schema(schema).option("basePath", path).parquet(path)
 
 
 def raw_archive(spark: SparkSession, source_dir: str) -> DataFrame:

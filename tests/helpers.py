@@ -48,3 +48,28 @@ def assert_same(df, sql: str, source_dir: str):
     missing = want - got
     extra = got - want
     assert not missing and not extra, f"missing {list(missing.items())[:3]} extra {list(extra.items())[:3]}"
+
+
+_DUCK_TO_SPARK = {
+    "BIGINT": "bigint", "INTEGER": "int", "VARCHAR": "string", "DOUBLE": "double", "BLOB": "binary",
+    "BOOLEAN": "boolean", "TIMESTAMP WITH TIME ZONE": "timestamp", "TIMESTAMP": "timestamp_ntz", "DATE": "date",
+}
+
+
+def duck_types(sql: str, source_dir: str) -> list[tuple[str, str]]:
+    import duckdb
+
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in TABLES:
+        path = os.path.join(source_dir, f"{t}.parquet")
+        if os.path.exists(path):
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    rel = con.sql(sql)
+    return [(c, _DUCK_TO_SPARK.get(str(t), str(t))) for c, t in zip(rel.columns, rel.types)]
+
+
+def assert_same_schema(df, sql: str, source_dir: str):
+    want = duck_types(sql, source_dir)
+    got = [(c, t) for c, t in df.dtypes]
+    assert got == want, f"{got} != {want}"
