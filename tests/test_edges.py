@@ -2,7 +2,6 @@
 
 import datetime as dt
 
-
 from lakefeed.functions.timestamps import format_iso, ingest_columns, time_prefix
 from lakefeed.operators import aggregates, dedup, windows
 from lakefeed.operators.quality import constraint_violations
