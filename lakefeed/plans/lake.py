@@ -137,8 +137,9 @@ def register_source_tables(spark: SparkSession, columns: DataFrame, database: st
             f"{catalog.quote(c['column_name'])} {catalog.SOURCE_TYPES.get(c['data_type'].lower(), 'string')}" for c in cols
         )
         props = f"TBLPROPERTIES ('source_db' = '{db}', 'source_table' = '{table.replace(chr(39), '')}')"
+        spark.sql(f"DROP TABLE IF EXISTS {catalog.qualified(database, name)}")
         spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {catalog.qualified(database, name)} ({ddl}) USING parquet "
+            f"CREATE TABLE {catalog.qualified(database, name)} ({ddl}) USING parquet "
             f"LOCATION '{root}/{len(names)}' {props}"
         )
         names.append(f"{database}.{name}")

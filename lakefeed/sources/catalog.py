@@ -84,11 +84,15 @@ def recreate_table(
 
 
 def register_folder(spark: SparkSession, database: str, table: str, path: str, fmt: str = "parquet") -> tuple[str, StructType]:
-    """Infer a folder's schema and register it as an external table."""
+    """Infer a folder's schema and register it as an external table.
+
+    An earlier registration under the same name is replaced (its files stay).
+    """
     reader = spark.read.format(fmt)
     if fmt == "csv":
         reader = reader.option("header", "true").option("inferSchema", "true")
     schema = reader.load(path).schema
+    spark.sql(f"DROP TABLE IF EXISTS {qualified(database, table)}")
     return external_table(spark, database, table, schema, path, fmt), schema
 
 
