@@ -189,9 +189,11 @@ def ticker_top_k(spark: SparkSession, source_dir: str, k: int = 5, delay: str =
         "checkpointLocation", checkpoint_folder(spark, "ticker_top_k")
     )
     query = drain(writer)
-    batch_ticks = landing.decoded_stream(spread(read_source(spark, source_dir, "messages")), schema, topic=payloads.TICK_TOPIC)
+    mark = final_watermark(query)
+    tail = stream_windows.tail_after(read_source(spark, source_dir, "messages"), "timestamp", mark, 60)
+    batch_ticks = landing.decoded_stream(spread(tail), schema, topic=payloads.TICK_TOPIC)
     remaining = windows.rank_top_k(
-        stream_windows.still_open(windows.tumbling_counts(batch_ticks, "ingest_ts", "TICKER", "60 seconds"), final_watermark(query)),
+        stream_windows.still_open(windows.tumbling_counts(batch_ticks, "ingest_ts", "TICKER", "60 seconds"), mark),
         "TICKER", k,
     )
     remaining.write.mode("overwrite").parquet(join_path(out, "batch=final"))
@@ -236,8 +238,10 @@ def continuous_insert(spark: SparkSession, source_dir: str, max_ticker: int = 4,
 
     query = drain(counts.writeStream.outputMode("append").foreachBatch(_insert).option(
         "checkpointLocation", checkpoint_folder(spark, "continuous_insert")))
-    batch_ticks = landing.decoded_stream(spread(read_source(spark, source_dir, "messages")), TICK, topic=payloads.TICK_TOPIC)
-    rest = stream_windows.still_open(windows.tumbling_counts(batch_ticks, "ingest_ts", "TICKER", "60 seconds"), final_watermark(query))
+    mark = final_watermark(query)
+    tail = stream_windows.tail_after(read_source(spark, source_dir, "messages"), "timestamp", mark, 60)
+    batch_ticks = landing.decoded_stream(spread(tail), TICK, topic=payloads.TICK_TOPIC)
+    rest = stream_windows.still_open(windows.tumbling_counts(batch_ticks, "ingest_ts", "TICKER", "60 seconds"), mark)
     _insert(rest, -1)
     return _read_batches(spark, out, CONTINUOUS_OUTPUT)
 

@@ -45,3 +45,15 @@ def still_open(ranked_or_counts: DataFrame, watermark) -> DataFrame:
         return ranked_or_counts
     mark = F.to_timestamp(F.lit(watermark.replace("Z", "")))
     return ranked_or_counts.where(F.col("window_end") > mark)
+
+
+def tail_after(source: DataFrame, time_col: str, watermark, width_seconds: int) -> DataFrame:
+    """Source rows that can still fall in a window open at the final watermark.
+
+    The bound is a plain comparison on the arrival time, so it reaches the
+    scan and only the tail of the input is read again.
+    """
+    if watermark is None:
+        return source
+    mark = F.to_timestamp(F.lit(watermark.replace("Z", ""))) - F.expr(f"INTERVAL {int(width_seconds)} SECONDS")
+    return source.where(F.col(time_col) >= mark)

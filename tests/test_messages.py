@@ -156,3 +156,24 @@ def _flat(piece: str) -> bool:
     import json
 
     return all(not isinstance(v, (dict, list)) for v in json.loads(piece).values())
+
+
+def test_error_output_counts_and_totals(spark, sf001, tmp_path):
+    from lakefeed.functions.topics import topic_matches_py as matches
+
+    schemas = [("sensor-readings", oracles.SENSOR_SPEC), ("tick-stream", oracles.TICK_SPEC)]
+    want = Counter()
+    total = 0
+    for m in oracles.table(sf001, "messages"):
+        total += 1
+        spec = dict(schemas).get(m["topic"]) or (oracles.HEART_SPEC if matches("/health/#", m["topic"]) else None)
+        if spec is None:
+            continue
+        err, _ = oracles.decode(m["value"], spec)
+        if err is not None:
+            want[(oracles.utc(m["timestamp"]).strftime("%Y-%m-%d"), m["topic"], err, )] += 1
+    root = str(tmp_path / "delivery")
+    got = {(r["day"], r["topic"], r["error_type"]): r["failed"] for r in delivery.error_output(spark, sf001, root).collect()}
+    assert got == dict(want)
+    everything = spark.read.parquet(root)
+    assert everything.count() == total
