@@ -183,13 +183,50 @@ def decode_payload(
     """Add the declared fields and ``error_type`` to every row.
 
     ``keep`` lists the input columns to carry along (all of them by default).
-    The decoded struct is produced by a generator, so the optimizer can
-    neither copy the decoding into a later filter nor push such a filter
-    below it: each payload is decoded exactly once.
+    The payload is parsed once, by a one-row generator the optimizer keeps
+    apart; key lookups, JSON kinds and typed values are plain projections
+    fused into generated code; the typed values and the error leave through a
+    second generator, so a later filter on ``error_type`` stops there instead
+    of recomputing the decoding below it.
     """
-    keep_cols = list(df.columns) if keep is None else list(keep)
-    decoded = F.inline(F.array(decode_struct(F.col(f"`{value_col}`"), schema, key_map)))
-    return df.select(*[F.col(f"`{c}`") for c in keep_cols], decoded)
+    key_map = dict(key_map or {})
+    kept = list(df.columns) if keep is None else list(keep)
+    keep_cols = [F.col(f"`{c}`") for c in kept]
+    names = [f.name for f in schema.fields]
+    value = F.col(f"`{value_col}`")
+    text = value.cast("string")
+    base = df.select(*keep_cols, (value.isNull() | (F.octet_length(value) == 0)).alias("__empty"), text.alias("__text"))
+    # Wrapping the text in brackets makes the parser reject anything after the
+    # first object, such as a second object or stray text.
+    wrapped = F.try_parse_json(F.concat(F.lit("["), F.col("__text"), F.lit("]")))
+    parsed = base.select("*", F.inline(F.array(F.struct(wrapped.alias("__w")))))
+    one_object = (
+        F.col("__w").isNotNull()
+        & F.try_variant_get("__w", "$[1]", "variant").isNull()
+        & F.ltrim(F.col("__text"), F.lit(" \t\r\n")).startswith("{")
+    )
+    paths = [f"$[0]{_key_path(key_map.get(n, n))[1:]}" for n in names]
+    looked_up = parsed.select(
+        *[F.col(f"`{c}`") for c in kept], "__empty", one_object.alias("__one"),
+        *[F.try_variant_get("__w", p, "variant").alias(f"__f{i}") for i, p in enumerate(paths)],
+    )
+    kinds = looked_up.select("*", *[F.schema_of_variant(f"__f{i}").alias(f"__k{i}") for i in range(len(names))])
+    vals, all_ok = [], F.lit(True)
+    for i, field in enumerate(schema.fields):
+        val, ok = _field(F.col(f"__f{i}"), field.dataType, F.col(f"__k{i}"))
+        vals.append(val.alias(f"__v{i}"))
+        all_ok = all_ok & ok
+    error = (
+        F.when(F.col("__empty"), F.lit(EMPTY_PAYLOAD))
+        .when(~F.col("__one"), F.lit(MALFORMED_JSON))
+        .when(~all_ok, F.lit(SCHEMA_MISMATCH))
+    )
+    typed = kinds.select(*[F.col(f"`{c}`") for c in kept], F.inline(F.array(F.struct(*vals, error.alias("error_type")))))
+    return typed.select(
+        *[F.col(f"`{c}`") for c in kept],
+        *[F.when(F.col("error_type").isNull(), F.col(f"__v{i}")).alias(n) for i, n in enumerate(names)],
+        "error_type",
+    )
 
 
 def decoded_rows(decoded: DataFrame) -> DataFrame:
