@@ -17,7 +17,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from lakefeed.functions import payloads
 from lakefeed.functions.timestamps import INGEST_COLUMNS
 from lakefeed.operators import aggregates, joins, windows
-from lakefeed.schemas import CATALOG_SALES, ENVELOPE, HEART_RATE, SENSOR, TICK, flat_schema
+from lakefeed.schemas import CATALOG_SALES, ENVELOPE, HEART_RATE, SENSOR, TICK, flat_schema, spark_type
 from lakefeed.session import ensure_utc, join_path, read_source, run_folder, spread
 from lakefeed.sinks import delivery
 from lakefeed.sources import catalog
@@ -180,7 +180,7 @@ def ticker_top_k(spark: SparkSession, source_dir: str, k: int = 5, delay: str =
     root = run_folder(spark, "ticker_top_k")
     inferred = payloads.infer_payload_schema(spread(read_source(spark, source_dir, "messages")).where(F.col("topic") == payloads.TICK_TOPIC))
     kinds = {r["column_name"]: r["data_type"] for r in inferred.limit(10_000).collect()}
-    schema = StructType([StructField(n, StringType() if t in ("string", "struct", "array") else _simple(t)) for n, t in sorted(kinds.items())])
+    schema = StructType([StructField(n, StringType() if t in ("string", "struct", "array") else spark_type(t)) for n, t in sorted(kinds.items())])
     ticks = landing.decoded_stream(message_stream(spark, source_dir), schema, topic=payloads.TICK_TOPIC)
     counts = stream_windows.windowed_counts_stream(ticks, "ingest_ts", "TICKER", "60 seconds", delay)
     out = join_path(root, "top_k_output")
@@ -203,12 +203,6 @@ def ticker_top_k(spark: SparkSession, source_dir: str, k: int = 5, delay: str =
     return _read_batches(spark, out, TOP_K_OUTPUT)
 
 
-def _simple(kind: str):
-    from lakefeed.schemas import _TYPES
-
-    return _TYPES[kind]()
-
-
 CONTINUOUS_OUTPUT = flat_schema("TICKER string, MOST_FREQUENT_VALUES bigint")
 
 

@@ -88,10 +88,6 @@ def python_row_filter(spark: SparkSession, source_dir: str) -> DataFrame:
     return transforms.python_row_filter(read_source(spark, source_dir, "catalog_sales"), _sold_on_or_after_cutoff)
 
 
-def drop_null_fields_of(df: DataFrame, drop_all_null: bool = False) -> DataFrame:
-    return transforms.drop_null_fields(df, drop_all_null)
-
-
 def order_limit(spark: SparkSession, source_dir: str, n: int = 10) -> DataFrame:
     """The first n shipments by ascending id (a top-n, not a full sort)."""
     return read_source(spark, source_dir, "shipments").orderBy(F.col("shipmt_id").asc()).limit(n)

@@ -40,6 +40,11 @@ def flat_schema(spec: str) -> StructType:
 _struct = flat_schema
 
 
+def spark_type(name: str):
+    """The Spark type for a simple type name such as ``bigint`` or ``string``."""
+    return _TYPES[name]()
+
+
 # One envelope for every transport, shaped like Spark's Kafka source.  A
 # sharded stream's sequence number rides in ``sequence``.
 ENVELOPE = StructType(
