@@ -86,93 +86,6 @@ def _field(value: Column, dtype: DataType, kind: Column) -> tuple[Column, Column
     return F.when(absent, F.lit(None).cast(dtype)).otherwise(typed), absent | ok
 
 
-def _once(value: Column, build) -> Column:
-    """Evaluate ``value`` once and hand it to ``build`` as a lambda variable.
-
-    Catalyst copies an expression into every place that refers to it; binding
-    it in a higher-order function keeps one evaluation per row.
-    """
-    return F.element_at(F.transform(F.array(value), build), 1)
-
-
-def decode_struct(
-    value: Column,
-    schema: StructType,
-    key_map: Mapping[str, str] | None = None,
-) -> Column:
-    """One struct per payload: the declared fields (null unless decoded) and ``error_type``.
-
-    The payload is parsed once, each declared key is looked up once and its
-    JSON kind computed once.  ``key_map`` maps a column name to the payload
-    key that fills it, for catalogs whose names differ in case from the
-    payload.
-    """
-    key_map = dict(key_map or {})
-    names = [f.name for f in schema.fields]
-
-    def with_text(text: Column) -> Column:
-        # Wrapping the text in brackets makes the parser reject anything after
-        # the first object, such as a second object or stray text.
-        wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-        return _once(wrapped, lambda w: with_parsed(text, w))
-
-    def with_parsed(text: Column, wrapped: Column) -> Column:
-        one_object = (
-            wrapped.isNotNull()
-            & F.try_variant_get(wrapped, "$[1]", "variant").isNull()
-            & F.ltrim(text, F.lit(" \t\r\n")).startswith("{")
-        )
-        parts = F.struct(one_object.alias("one"), F.try_variant_get(wrapped, "$[0]", "variant").alias("obj"))
-        return _once(parts, lambda b: with_object(text, b))
-
-    def with_object(text: Column, b: Column) -> Column:
-        looked_up = F.struct(
-            b["one"].alias("one"),
-            *[F.try_variant_get(b["obj"], _key_path(key_map.get(n, n)), "variant").alias(f"f{i}") for i, n in enumerate(names)],
-        )
-        return _once(looked_up, lambda r: with_fields(text, r))
-
-    def with_fields(text: Column, r: Column) -> Column:
-        kinds = F.struct(*[F.schema_of_variant(r[f"f{i}"]).alias(f"k{i}") for i in range(len(names))])
-        return _once(kinds, lambda k: typed(text, r, k))
-
-    def typed(text: Column, r: Column, k: Column) -> Column:
-        all_ok = F.lit(True)
-        vals = []
-        for i, field in enumerate(schema.fields):
-            val, ok = _field(r[f"f{i}"], field.dataType, k[f"k{i}"])
-            vals.append(val.alias(f"v{i}"))
-            all_ok = all_ok & ok
-        error = (
-            F.when(text.isNull() | (F.length(text) == 0), F.lit(EMPTY_PAYLOAD))
-            .when(~r["one"], F.lit(MALFORMED_JSON))
-            .when(~all_ok, F.lit(SCHEMA_MISMATCH))
-        )
-        return _once(F.struct(error.alias("err"), *vals), finish)
-
-    def finish(e: Column) -> Column:
-        return F.struct(
-            *[F.when(e["err"].isNull(), e[f"v{i}"]).alias(n) for i, n in enumerate(names)],
-            e["err"].alias("error_type"),
-        )
-
-    return _once(value.cast("string"), with_text)
-
-
-def decode_columns(
-    value: Column,
-    schema: StructType,
-    key_map: Mapping[str, str] | None = None,
-) -> tuple[list[Column], Column]:
-    """Decoded field columns and the error-type column, for use in one projection.
-
-    Prefer :func:`decode_payload`, which evaluates the decoding once per row
-    even when several of these columns are used.
-    """
-    d = decode_struct(value, schema, key_map)
-    return [d[f.name].alias(f.name) for f in schema.fields], d["error_type"].alias("error_type")
-
-
 def decode_payload(
     df: DataFrame,
     schema: StructType,

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lakefeed.functions.json_codec import decode_columns, decode_payload
+from lakefeed.functions.json_codec import decode_payload
 from lakefeed.functions.topics import topic_matches
 from lakefeed.schemas import HEART_RATE, SENSOR, TICK
 
@@ -55,17 +55,27 @@ TOPIC_SCHEMAS = [
 def classify_messages(envelope: DataFrame) -> DataFrame:
     """Every message with its ``error_type`` under its topic's schema.
 
-    Each topic family is decoded by its own schema in one projection: the
-    family's error column is chosen by a ``CASE`` on the topic, so the input is
-    scanned once.
+    Each topic family is decoded by its own schema on its own rows, and the
+    families are put back together with the unchecked topics; every message
+    appears exactly once.
     """
-    error = None
+    cols = envelope.columns
+    # Envelope columns travel under private names: payload fields may share them.
+    carried = envelope.select(*[F.col(f"`{c}`").alias(f"__m_{c}") for c in cols])
+    keep = [f"__m_{c}" for c in cols]
+    checked = F.lit(False)
+    parts = []
     for kind, name, schema in TOPIC_SCHEMAS:
         cond = (F.col("topic") == F.lit(name)) if kind == "exact" else topic_matches(name)
-        _, err = decode_columns(F.col("value"), schema)
-        expr = F.when(cond, err)
-        error = expr if error is None else error.when(cond, err)
-    return envelope.select("*", error.alias("error_type"))
+        carried_cond = (F.col("__m_topic") == F.lit(name)) if kind == "exact" else topic_matches(name, "__m_topic")
+        checked = checked | cond
+        family = decode_payload(carried.where(carried_cond), schema, value_col="__m_value", keep=keep)
+        parts.append(family.select(*[F.col(f"__m_{c}").alias(c) for c in cols], "error_type"))
+    rest = envelope.where(~checked | F.col("topic").isNull()).select(*cols, F.lit(None).cast("string").alias("error_type"))
+    out = rest
+    for part in parts:
+        out = out.unionByName(part)
+    return out
 
 
 _KINDS = {

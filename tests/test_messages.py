@@ -177,3 +177,11 @@ def test_error_output_counts_and_totals(spark, sf001, tmp_path):
     assert got == dict(want)
     everything = spark.read.parquet(root)
     assert everything.count() == total
+
+
+def test_ticker_delivery_reads_back_every_good_tick(spark, sf001):
+    want = Counter()
+    for r in oracles.tick_rows(sf001):
+        t = r["__arrival"]
+        want[(r["EVENT_TIME"], r["TICKER"], r["PRICE"], t.strftime("%Y"), t.strftime("%m"), t.strftime("%d"))] += 1
+    assert spark_rows(delivery.ticker_delivery(spark, sf001)) == want
