@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lakefeed.operators import aggregates, transforms
 from lakefeed.plans.tables import SOLD_DATE_CUTOFF
-from lakefeed.session import ensure_utc, join_path, read_source, shared_root
+from lakefeed.session import ensure_utc, lake_folder, read_source
 from lakefeed.sinks import files
 
 
@@ -41,7 +41,7 @@ def publish_warehouse_report(
 
 def warehouse_report(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
     """The report over the source tables in ``source_dir``."""
-    root = lake_root or join_path(shared_root(spark), "lake", "warehouse_report")
+    root = lake_root or lake_folder(spark, "warehouse_report", source_dir)
     sales = read_source(spark, source_dir, "catalog_sales")
     warehouse = read_source(spark, source_dir, "warehouse")
     return publish_warehouse_report(spark, sales, warehouse, root)

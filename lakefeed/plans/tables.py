@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from lakefeed.functions.json_codec import encode_payload
 from lakefeed.operators import aggregates, joins, keys, quality, transforms
-from lakefeed.session import join_path, read_source, shared_root
+from lakefeed.session import lake_folder, read_source
 from lakefeed.sinks import files
 
 SOLD_DATE_CUTOFF = 2452539
@@ -71,7 +71,7 @@ def incremental_extract(
     Only the sold-date partitions present in this extract are replaced, so a
     rerun with the same cutoff leaves the landed data as one run left it.
     """
-    root = lake_root or join_path(shared_root(spark), "lake", "incremental_extract")
+    root = lake_root or lake_folder(spark, "incremental_extract", source_dir)
     extract = transforms.incremental_extract(read_source(spark, source_dir, "catalog_sales"), "cs_sold_date_sk", cutoff)
     return files.land_partitioned_extract(extract, root, "catalog_sales", "cs_sold_date_sk")
 

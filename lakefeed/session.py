@@ -108,3 +108,15 @@ def ship_package(spark: SparkSession) -> None:
     archive = shutil.make_archive(os.path.join(staging, "lakefeed"), "zip", os.path.dirname(package_dir), "lakefeed")
     spark.sparkContext.addPyFile(archive)
     _SHIPPED.add(app)
+
+
+def lake_folder(spark: SparkSession, job: str, source: str) -> str:
+    """The job's stable output folder for one source under the shared root.
+
+    Reruns on the same source replace what the previous run published; jobs
+    over different sources never share a folder.
+    """
+    import hashlib
+
+    tag = hashlib.sha1(source.rstrip("/").encode("utf-8")).hexdigest()[:12]
+    return join_path(shared_root(spark), "lake", job, tag)
