@@ -185,3 +185,16 @@ def test_ticker_delivery_reads_back_every_good_tick(spark, sf001):
         t = r["__arrival"]
         want[(r["EVENT_TIME"], r["TICKER"], r["PRICE"], t.strftime("%Y"), t.strftime("%m"), t.strftime("%d"))] += 1
     assert spark_rows(delivery.ticker_delivery(spark, sf001)) == want
+
+
+def test_replay_by_record_limit(spark, sf001):
+    from lakefeed.sources.streams import record_limit
+
+    env = spark.read.parquet(f"{sf001}/messages.parquet")
+    got = record_limit(env, "tick-stream", 3).collect()
+    per = {}
+    for m in oracles.table(sf001, "messages"):
+        if m["topic"] == "tick-stream":
+            per.setdefault(m["partition"], set()).add(m["offset"])
+    want = {(p, o) for p, offs in per.items() for o in sorted(offs)[:3]}
+    assert {(r["partition"], r["offset"]) for r in got} == want and len(got) == len(want)
