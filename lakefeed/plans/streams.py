@@ -167,40 +167,77 @@ def _read_batches(spark: SparkSession, root: str, schema: StructType) -> DataFra
     return spark.read.schema(schema).parquet(join_path(root, "batch=*"))
 
 
-TOP_K_OUTPUT = flat_schema("window_start timestamp, window_end timestamp, rank int, TICKER string, most_frequent_values bigint")
+def top_k_output(item_col: str) -> StructType:
+    return flat_schema(f"window_start timestamp, window_end timestamp, rank int, {item_col} string, most_frequent_values bigint")
+
+
+TOP_K_OUTPUT = top_k_output("TICKER")
+
+
+def stream_top_k(
+    spark: SparkSession,
+    source_dir: str,
+    rows_of: Callable[[DataFrame], DataFrame],
+    item_col: str,
+    k: int,
+    width_seconds: int,
+    out: str,
+    name: str,
+    delay: str = WATERMARK_DELAY,
+) -> DataFrame:
+    """The k most frequent items per tumbling window of arrival, as a continuous query.
+
+    ``rows_of`` turns envelope rows (batch or stream) into rows with ``ingest_ts``
+    and the item column.  Closed windows are ranked per micro-batch into one
+    folder per batch; when the bounded input ends, windows still open at the
+    final watermark are ranked from the input's tail.
+    """
+    width = f"{int(width_seconds)} seconds"
+    counts = stream_windows.windowed_counts_stream(rows_of(message_stream(spark, source_dir)), "ingest_ts", item_col, width, delay)
+    sink = stream_windows.rank_each_batch(item_col, k, _batch_folders(out))
+    query = drain(counts.writeStream.outputMode("append").foreachBatch(sink).option(
+        "checkpointLocation", checkpoint_folder(spark, name)))
+    mark = final_watermark(query)
+    tail = stream_windows.tail_after(read_source(spark, source_dir, "messages"), "timestamp", mark, width_seconds)
+    remaining = windows.rank_top_k(
+        stream_windows.still_open(windows.tumbling_counts(rows_of(spread(tail)), "ingest_ts", item_col, width), mark),
+        item_col, k,
+    )
+    remaining.write.mode("overwrite").parquet(join_path(out, "batch=final"))
+    return _read_batches(spark, out, top_k_output(item_col))
 
 
 def ticker_top_k(spark: SparkSession, source_dir: str, k: int = 5, delay: str = WATERMARK_DELAY) -> DataFrame:
     """Five most frequent tickers per 60 s window of arrival, as a continuous query.
 
     The payload schema is first inferred from a bounded read of the stream;
-    results go to a named, typed output stream.  Windows still open when the
-    input ends are closed by ranking their rows in one batch.
+    results go to a named, typed output stream (the ``analytics.ticker_top_k``
+    table over the output folder).
     """
     root = run_folder(spark, "ticker_top_k")
-    inferred = payloads.infer_payload_schema(spread(read_source(spark, source_dir, "messages")).where(F.col("topic") == payloads.TICK_TOPIC))
+    inferred = payloads.infer_payload_schema(read_source(spark, source_dir, "messages").where(F.col("topic") == payloads.TICK_TOPIC))
     kinds = {r["column_name"]: r["data_type"] for r in inferred.limit(10_000).collect()}
     schema = StructType([StructField(n, StringType() if t in ("string", "struct", "array") else spark_type(t)) for n, t in sorted(kinds.items())])
-    ticks = landing.decoded_stream(message_stream(spark, source_dir), schema, topic=payloads.TICK_TOPIC)
-    counts = stream_windows.windowed_counts_stream(ticks, "ingest_ts", "TICKER", "60 seconds", delay)
     out = join_path(root, "top_k_output")
-    sink = stream_windows.rank_each_batch("TICKER", k, _batch_folders(out))
-    writer = counts.writeStream.outputMode("append").foreachBatch(sink).option(
-        "checkpointLocation", checkpoint_folder(spark, "ticker_top_k")
-    )
-    query = drain(writer)
-    mark = final_watermark(query)
-    tail = stream_windows.tail_after(read_source(spark, source_dir, "messages"), "timestamp", mark, 60)
-    batch_ticks = landing.decoded_stream(spread(tail), schema, topic=payloads.TICK_TOPIC)
-    remaining = windows.rank_top_k(
-        stream_windows.still_open(windows.tumbling_counts(batch_ticks, "ingest_ts", "TICKER", "60 seconds"), mark),
-        "TICKER", k,
-    )
-    remaining.write.mode("overwrite").parquet(join_path(out, "batch=final"))
+
+    def ticks(env: DataFrame) -> DataFrame:
+        return landing.decoded_stream(env, schema, topic=payloads.TICK_TOPIC)
+
+    result = stream_top_k(spark, source_dir, ticks, "TICKER", k, 60, out, "ticker_top_k", delay)
     catalog.create_database(spark, "analytics")
     spark.sql("DROP TABLE IF EXISTS analytics.ticker_top_k")
     catalog.external_table(spark, "analytics", "ticker_top_k", TOP_K_OUTPUT, out)
-    return _read_batches(spark, out, TOP_K_OUTPUT)
+    return result
+
+
+def top_k_tumbling_stream(spark: SparkSession, source_dir: str, k: int = 3) -> DataFrame:
+    """Stream form of the daily top users of the heart-rate topics."""
+    out = join_path(run_folder(spark, "top_k_tumbling_stream"), "top_users")
+
+    def heart(env: DataFrame) -> DataFrame:
+        return landing.decoded_stream(env, HEART_RATE, topic_filter=payloads.HEALTH_FILTER)
+
+    return stream_top_k(spark, source_dir, heart, "userId", k, 86_400, out, "top_k_tumbling_stream")
 
 
 CONTINUOUS_OUTPUT = flat_schema("TICKER string, MOST_FREQUENT_VALUES bigint")

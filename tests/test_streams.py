@@ -128,3 +128,8 @@ def test_stream_bridge(spark, sf001):
     want = Counter((m["key"].decode() if m["key"] is not None else "null", m["value"])
                    for m in oracles.table(sf001, "messages") if m["topic"] == "sensor-readings")
     assert spark_rows(transports.stream_bridge(spark, sf001)) == want
+
+
+def test_top_k_tumbling_stream_equals_batch(spark, sf001):
+    got = set(spark_rows(streams.top_k_tumbling_stream(spark, sf001)))
+    assert got == oracles.top_k(oracles.heart_rows(sf001), "userId", 86400, 3)
