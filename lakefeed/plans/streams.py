@@ -262,10 +262,13 @@ def continuous_insert(spark: SparkSession, source_dir: str, max_ticker: int = 4,
     out, errors = join_path(root, "output_stream"), join_path(root, "rejected")
 
     def _insert(batch: DataFrame, batch_id: int) -> None:
-        typed = cast_by_position(batch.select("TICKER", "count"), CONTINUOUS_OUTPUT)
-        fits = F.char_length("TICKER") <= F.lit(max_ticker)
-        typed.where(fits).write.mode("overwrite").parquet(join_path(out, f"batch={batch_id}"))
-        typed.where(~fits).write.mode("overwrite").parquet(join_path(errors, f"batch={batch_id}"))
+        typed = cast_by_position(batch.select("TICKER", "count"), CONTINUOUS_OUTPUT).persist()
+        try:
+            fits = F.char_length("TICKER") <= F.lit(max_ticker)
+            typed.where(fits).write.mode("overwrite").parquet(join_path(out, f"batch={batch_id}"))
+            typed.where(~fits).write.mode("overwrite").parquet(join_path(errors, f"batch={batch_id}"))
+        finally:
+            typed.unpersist()
 
     query = drain(counts.writeStream.outputMode("append").foreachBatch(_insert).option(
         "checkpointLocation", checkpoint_folder(spark, "continuous_insert")))
@@ -354,6 +357,16 @@ def start_delivery(
 
 
 def _deliver_batch(batch: DataFrame, batch_id: int, out: str, size_bytes: int) -> None:
+    # The batch is used twice (file assignment and the write); keep it so the
+    # source is read once.
+    batch = batch.persist()
+    try:
+        _file_batch(batch, batch_id, out, size_bytes)
+    finally:
+        batch.unpersist()
+
+
+def _file_batch(batch: DataFrame, batch_id: int, out: str, size_bytes: int) -> None:
     placed = batch.join(delivery.assign_files(batch, size_bytes).select("partition", "offset", "file_no"),
                         ["partition", "offset"])
     staged, keys = delivery.with_template_columns(placed, delivery.DAY_FOLDERS, "timestamp")
