@@ -133,3 +133,18 @@ def test_stream_bridge(spark, sf001):
 def test_top_k_tumbling_stream_equals_batch(spark, sf001):
     got = set(spark_rows(streams.top_k_tumbling_stream(spark, sf001)))
     assert got == oracles.top_k(oracles.heart_rows(sf001), "userId", 86400, 3)
+
+
+def test_start_delivery_on_an_interval(spark, sf001, tmp_path):
+    from pyspark.sql import functions as F
+
+    env = streams.message_stream(spark, sf001).where(F.col("topic") == "tick-stream")
+    out = str(tmp_path / "ticks")
+    query = streams.start_delivery(spark, env, out, str(tmp_path / "ckpt"), interval_seconds=1)
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    lines = spark.read.schema("value string, year string, month string, day string, batch_id string").text(out)
+    want = sum(1 for m in oracles.table(sf001, "messages") if m["topic"] == "tick-stream")
+    assert lines.count() == want
