@@ -148,3 +148,21 @@ def test_start_delivery_on_an_interval(spark, sf001, tmp_path):
     lines = spark.read.schema("value string, year string, month string, day string, batch_id string").text(out)
     want = sum(1 for m in oracles.table(sf001, "messages") if m["topic"] == "tick-stream")
     assert lines.count() == want
+
+
+def test_fresh_checkpoint_starts_afresh(spark, sf001, tmp_path):
+    from pyspark.sql import functions as F
+
+    from lakefeed.streaming import checkpoints
+
+    log, out1, out2 = str(tmp_path / "log"), str(tmp_path / "a"), str(tmp_path / "b")
+    spark.read.parquet(f"{sf001}/messages.parquet").where(F.col("topic") == "ops/log").write.parquet(log + "/part=1")
+    kept = checkpoints.landing_checkpoint(spark, "fresh-test", resume=True)
+    assert kept == checkpoints.landing_checkpoint(spark, "fresh-test", resume=True)
+    checkpoints.land_envelope(spark, log, out1, kept)
+    checkpoints.land_envelope(spark, log, out1, kept)
+    fresh = checkpoints.landing_checkpoint(spark, "fresh-test", resume=False)
+    assert fresh != kept
+    checkpoints.land_envelope(spark, log, out2, fresh)
+    n = spark.read.parquet(log).select("partition", "offset").distinct().count()
+    assert spark.read.parquet(out1).count() == n and spark.read.parquet(out2).count() == n
