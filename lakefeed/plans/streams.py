@@ -380,7 +380,7 @@ def _file_batch(batch: DataFrame, batch_id: int, out: str, size_bytes: int) -> N
 def kafka_source(spark: SparkSession, source_dir: str) -> DataFrame:
     """All topics from the earliest offset until caught up, each stored record once."""
     root = run_folder(spark, "kafka_source")
-    records = landing.once_per_record(message_stream(spark, source_dir), WATERMARK_DELAY)
+    records = landing.once_per_record(message_stream(spark, source_dir))
     out = records.select("key", "value", "topic", "partition", "offset", F.col("timestamp").alias("ingest_ts"))
     drain(out.writeStream.format("parquet").option("checkpointLocation", checkpoint_folder(spark, "kafka_source")),
           join_path(root, "records"))

@@ -21,8 +21,8 @@ def landing_checkpoint(spark: SparkSession, job: str, resume: bool = True) -> st
     return checkpoint_folder(spark, job, fresh=not resume)
 
 
-def land_envelope(spark: SparkSession, log_folder: str, out: str, checkpoint: str, delay: str = "1 hour") -> None:
+def land_envelope(spark: SparkSession, log_folder: str, out: str, checkpoint: str) -> None:
     """Land every stored record of a topic log once, continuing from the checkpoint."""
     stream = spark.readStream.schema(ENVELOPE).option("recursiveFileLookup", "true").parquet(log_folder)
-    records = once_per_record(stream, delay).select(*ENVELOPE_COLUMNS)
+    records = once_per_record(stream).select(*ENVELOPE_COLUMNS)
     drain(records.writeStream.format("parquet").option("checkpointLocation", checkpoint), out)

@@ -77,11 +77,11 @@ def landing_writer(
     return writer
 
 
-def once_per_record(envelope: DataFrame, delay: str = "1 day") -> DataFrame:
+def once_per_record(envelope: DataFrame) -> DataFrame:
     """Drop replays: rows equal in topic, partition and offset are one record.
 
-    Replays repeat the whole row, arrival time included, so the arrival time
-    bounds the de-duplication state: a record's key is forgotten once the
-    watermark passes its arrival by ``delay``.
+    There is no watermark, so a record that arrives late, by any delay, is kept.
+    The state holds one key per record; for long streams keep it on disk with
+    the RocksDB state store (``spark.sql.streaming.stateStore.providerClass``).
     """
-    return envelope.withWatermark("timestamp", delay).dropDuplicates(["topic", "partition", "offset", "timestamp"])
+    return envelope.dropDuplicates(["topic", "partition", "offset", "timestamp"])

@@ -22,14 +22,14 @@ def checkpoint_folder(spark: SparkSession, name: str, fresh: bool = True) -> str
     return join_path(shared_root(spark), "checkpoints", leaf)
 
 
-def drain(writer: DataStreamWriter, path: str | None = None, timeout_s: float | None = 3600) -> StreamingQuery:
+def drain(writer: DataStreamWriter, path: str | None = None, timeout_s: float | None = None) -> StreamingQuery:
     """Run a query until everything available now is processed, then stop.
 
     Raises the query's error if it failed.
     """
     query = writer.trigger(availableNow=True).start(path) if path else writer.trigger(availableNow=True).start()
     finished = query.awaitTermination(timeout_s)
-    if not finished:
+    if finished is False:
         query.stop()
         raise TimeoutError(f"streaming query {query.name or query.id} did not finish in {timeout_s} s")
     err = query.exception()

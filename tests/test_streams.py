@@ -166,3 +166,18 @@ def test_fresh_checkpoint_starts_afresh(spark, sf001, tmp_path):
     checkpoints.land_envelope(spark, log, out2, fresh)
     n = spark.read.parquet(log).select("partition", "offset").distinct().count()
     assert spark.read.parquet(out1).count() == n and spark.read.parquet(out2).count() == n
+
+
+def test_late_records_are_landed(spark, tmp_path):
+    from lakefeed.streaming import checkpoints
+
+    log, out = str(tmp_path / "log"), str(tmp_path / "out")
+    checkpoint = checkpoints.landing_checkpoint(spark, "late-test", resume=False)
+    for offset, time in ((1, "2026-03-02 12:00:00"), (2, "2026-03-02 13:00:00"), (3, "2026-03-01 06:00:00")):
+        row = spark.range(1).selectExpr(
+            "cast(null as binary) as key", "cast('x' as binary) as value", "'t' as topic", "0 as partition",
+            f"{offset}L as offset", f"timestamp'{time}' as timestamp", "cast(null as string) as sequence",
+        )
+        row.write.mode("append").parquet(log)
+        checkpoints.land_envelope(spark, log, out, checkpoint)
+    assert spark.read.parquet(out).count() == 3
