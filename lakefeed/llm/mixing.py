@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -103,10 +104,9 @@ def mix_sources(
         .select("n", ((upto - F.col("target")) / total).alias("lo"), (upto / total).alias("hi"))
         .withColumn("cell", F.explode(F.sequence(F.floor(F.col("lo") * CELLS), F.floor(F.col("hi") * CELLS))))
     )
-    mass = targets.agg(F.max("total").alias("total"))
+    wanted = targets.agg(F.max("total")).first()[0] or 0.0
     points = (
-        spark.range(slots).withColumnRenamed("id", "slot").crossJoin(F.broadcast(mass))
-        .filter(F.col("slot") * F.greatest(F.lit(1), F.ceil(F.col("total") / slots)) < F.col("total"))
+        spark.range(min(slots, math.ceil(wanted / max(1, math.ceil(wanted / slots))))).withColumnRenamed("id", "slot")
         .select("slot", F.expr(f"(slot + 0.5D) * {GOLDEN}D % 1.0D").alias("point"))
         .withColumn("cell", F.floor(F.col("point") * CELLS))
     )
