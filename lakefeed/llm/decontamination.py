@@ -10,42 +10,53 @@ from pyspark.sql import functions as F
 from lakefeed.llm.text import SHINGLE_WORDS, prepare, stored
 from lakefeed.session import read_source
 
-#: Window sizes in words.  An item is indexed by the largest one that fits 1.5 times.
+#: Window sizes in words, multiples of 8.  An item is indexed by the largest one that fits 1.5 times.
 WINDOWS = (8, 24)
 #: Largest number of index rows that is broadcast; a larger index is joined by shuffle.
 BROADCAST_ROWS = 2_000_000
 BLOCKS = 4
-_ONES = 0x01010101010101
-
-#: Seven bits of a hash spread over seven bytes, so that one addition counts seven bits.
-SPREAD = "array(" + ",".join(f"{sum(((v >> b) & 1) << (8 * b) for b in range(7))}L" for v in range(128)) + ")"
+#: Bits of a word hash are counted in 14 half-bytes, and those of wide windows in 7 bytes.
+HALF_BYTES, LOW_HALVES, BYTES = 0x11111111111111, 0x0F0F0F0F0F0F0F, 0x01010101010101
 
 
 def words_of(text: str) -> str:
-    return f"filter(split(lower({text}), '[^\\\\p{{L}}\\\\p{{N}}_]+'), w -> w != '')"
+    return f"array_remove(split(lower({text}), '[^\\\\p{{L}}\\\\p{{N}}_]+'), '')"
+
+
+def four_word_counts(step: int) -> str:
+    """Bit counts of the hashes ``h`` of every four words, starting at each ``step``-th word."""
+    counts = [
+        " + ".join(f"(shiftrightunsigned(h[p + {i}], {q}) & {HALF_BYTES}L)" for i in range(4)) for q in range(BLOCKS)
+    ]
+    return f"transform(if(size(h) < 4, array(), sequence(0, size(h) - 4, {step})), p -> array({', '.join(counts)}))"
 
 
-def simhash_blocks(start: str, width: int) -> str:
-    """Four 14-bit blocks of the majority bits of the word hashes in a window.
+def windows_of(width: int, step: int, stride: int) -> str:
+    """Windows of ``width`` words: size, first word (from 1) and SimHash in four 14-bit blocks.
 
     Bytes count up to ``width`` and an offset lifts counts over half of it into
     the top bit of their byte.
     """
-    offset = _ONES * (127 - width // 2)
-    tops = [
-        f"(aggregate(slice(h, {start}, {width}), 0L, (s, x) -> s + element_at(spread, "
-        f"cast(shiftrightunsigned(x, {7 * j}) & 127 as int) + 1)) + {offset}L) & {_ONES * 128}L"
-        for j in range(2 * BLOCKS)
-    ]
-    return "array(" + ",".join(f"({tops[2 * q]}) | shiftright({tops[2 * q + 1]}, 1)" for q in range(BLOCKS)) + ")"
+    apart, offset, top = 4 // step, BYTES * (127 - width // 2), BYTES * 128
+    blocks = []
+    for q in range(BLOCKS):
+        eights = [f"(c[k + {i * apart}][{q}] + c[k + {(i + 1) * apart}][{q}])" for i in range(0, width // 4, 2)]
+        even = " + ".join(f"({x} & {LOW_HALVES}L)" for x in eights)
+        odd = " + ".join(f"(shiftright({x}, 4) & {LOW_HALVES}L)" for x in eights)
+        blocks.append(f"(({even} + {offset}L) & {top}L) | shiftright(({odd} + {offset}L) & {top}L, 1)")
+    last = f"size(c) - 1 - {(width // 4 - 1) * apart}"
+    return (
+        f"transform(if({last} < 0, array(), sequence(0, {last}, {stride // step})), "
+        f"k -> struct({width} as width, k * {step} + 1 as at, array({', '.join(blocks)}) as sim))"
+    )
 
 
-def windows(table: DataFrame, width: int, stride: int) -> DataFrame:
-    """One row per window: its first word (from 1) and its SimHash blocks."""
-    starts = f"sequence(1, size(h) - {width - 1}, {stride})"
-    return table.filter(F.expr(f"size(h) >= {width}")).withColumn(
-        "win", F.expr(f"explode(transform({starts}, p -> struct(p as at, {simhash_blocks('p', width)} as sim)))")
-    ).drop("h", "spread").select("*", "win.at", "win.sim").drop("win")
+def windows(table: DataFrame, sizes: Sequence[int], every_word: bool) -> DataFrame:
+    """One row per window of the word hashes ``h``, at every word or at half-window steps."""
+    step = 1 if every_word else 4
+    parts = ", ".join(windows_of(w, step, 1 if every_word else w // 2) for w in sizes)
+    counted = table.withColumn("c", F.expr(four_word_counts(step))).drop("h")
+    return counted.withColumn("win", F.expr(f"explode(concat({parts}))")).select(*[x for x in counted.columns if x != "c"], "win.*")
 
 
 def shingle_weights(words: str, first: str, count: str) -> Column:
@@ -73,32 +84,23 @@ def find_items(
     """
     if not 0 <= radius < BLOCKS:
         raise ValueError(f"radius must be from 0 to {BLOCKS - 1}")
-    hashed = f"transform({words_of('text')}, w -> xxhash64(w))"
-    spread = F.expr(SPREAD)
-    tables = {
-        "doc": docs.select("doc_id", F.expr(hashed).alias("h"), spread.alias("spread")),
-        "item": items.select("item_id", F.expr(hashed).alias("h"), spread.alias("spread")),
-    }
-    index = None
-    for i, width in enumerate(sizes):
-        longest = F.size("h") < 1.5 * sizes[i + 1] if i + 1 < len(sizes) else F.lit(True)
-        shortest = F.size("h") >= 1.5 * width if i else F.lit(True)
-        part = windows(tables["item"].filter(longest & shortest), width, 1).withColumn("width", F.lit(width))
-        index = part if index is None else index.union(part)
+    if any(width % 8 or width > 120 for width in sizes):
+        raise ValueError("window sizes must be multiples of 8 up to 120")
+    hashed = F.expr(f"transform({words_of('text')}, w -> xxhash64(w))").alias("h")
+    fitting = F.lit(sizes[0])
+    for width in sizes[1:]:
+        fitting = F.when(F.col("words") >= 1.5 * width, width).otherwise(fitting)
+    index = windows(items.select("item_id", hashed).withColumn("words", F.size("h")), sizes, True).filter(F.col("width") == fitting)
     index = stored(
         index.select("item_id", "width", F.col("at").alias("item_at"), F.col("sim").alias("item_sim"), F.posexplode("sim").alias("q", "block")),
         "benchmark-index",
     )
     small = index.count() <= BROADCAST_ROWS
-    hits = None
-    for width in sizes:
-        part = windows(tables["doc"], width, width // 2).select("doc_id", "at", "sim", F.posexplode("sim").alias("q", "block"))
-        own = index.filter(F.col("width") == width).drop("width")
-        distance = " + ".join(f"bit_count(sim[{q}] ^ item_sim[{q}])" for q in range(BLOCKS))
-        found = part.join(F.broadcast(own) if small else own, ["q", "block"]).filter(F.expr(f"{distance} <= {radius}")).select(
-            "doc_id", "item_id", (F.col("at") - F.col("item_at") + 1).alias("place")
-        )
-        hits = found if hits is None else hits.union(found)
+    parts = windows(docs.select("doc_id", hashed), sizes, False).select("*", F.posexplode("sim").alias("q", "block"))
+    distance = " + ".join(f"bit_count(sim[{q}] ^ item_sim[{q}])" for q in range(BLOCKS))
+    hits = parts.join(F.broadcast(index) if small else index, ["width", "q", "block"]).filter(F.expr(f"{distance} <= {radius}")).select(
+        "doc_id", "item_id", (F.col("at") - F.col("item_at") + 1).alias("place")
+    )
     hits = stored(hits.distinct(), "benchmark-hits")
     item_words = items.select("item_id", F.expr(words_of("text")).alias("iw")).filter("size(iw) > 0")
     texts = docs.select(F.col("doc_id").alias("id"), "text")
