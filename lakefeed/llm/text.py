@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lakefeed.session import run_folder, shared_root, ship_package
 
-WORD = re.compile(r"\w+")
+WORD, NO_WORD = re.compile(r"\w+"), re.compile(r"\W")
 SHINGLE_WORDS = 5
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -41,9 +41,24 @@ def mix(values: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def spaced(text: str) -> str:
+    """The text with a space for every character that is in no word."""
+    others = [c for c in set(text) if not (c.isalnum() or c in "_ ")]
+    if len(others) > 40:
+        return NO_WORD.sub(" ", text)
+    for c in others:
+        text = text.replace(c, " ")
+    return text
+
+
+def hash_all(spaced_text: str) -> np.ndarray:
+    words = spaced_text.lower().split()
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), dtype=np.uint64, count=len(words))
+
+
 def word_hashes(text: str | None) -> np.ndarray:
-    digest = xxhash.xxh3_64_intdigest
-    return np.array([digest(w) for w in WORD.findall((text or "").lower())], dtype=np.uint64)
+    """One hash per word, whatever its case."""
+    return hash_all(spaced(text or ""))
 
 
 def shingles(words: np.ndarray, width: int = SHINGLE_WORDS) -> np.ndarray:
@@ -53,5 +68,5 @@ def shingles(words: np.ndarray, width: int = SHINGLE_WORDS) -> np.ndarray:
     width = min(width, len(words))
     out = np.zeros(len(words) - width + 1, dtype=np.uint64)
     for i in range(width):
-        out = mix(out + words[i : i + len(out)] + _STEP)
-    return out
+        out = out * _STEP + words[i : i + len(out)]
+    return mix(out)
