@@ -18,6 +18,7 @@ each declared field is type-checked with ``schema_of_variant``.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -44,6 +45,8 @@ from lakefeed.functions.timestamps import parse_zoneless
 EMPTY_PAYLOAD = "empty_payload"
 MALFORMED_JSON = "malformed_json"
 SCHEMA_MISMATCH = "schema_mismatch"
+# Follows each text while it is parsed; random, so that no payload holds it.
+_MARK = uuid.uuid4().hex
 ERROR_TYPES = (EMPTY_PAYLOAD, MALFORMED_JSON, SCHEMA_MISMATCH)
 
 _NUMBER_KINDS = ("BIGINT", "DOUBLE", "FLOAT")
@@ -86,6 +89,20 @@ def _field(value: Column, dtype: DataType, kind: Column) -> tuple[Column, Column
     return F.when(absent, F.lit(None).cast(dtype)).otherwise(typed), absent | ok
 
 
+def in_array(text: Column) -> Column:
+    """Parse a text as the first element of an array that a known mark ends.
+
+    The parser stops at the first closing bracket.  Only a text that is one
+    value leaves the mark in second place; see :func:`alone`.
+    """
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_MARK}"]')))
+
+
+def alone(parsed: Column) -> Column:
+    """True if :func:`in_array` read exactly one value, with nothing after it."""
+    return F.coalesce(F.try_variant_get(parsed, "$[1]", "string") == F.lit(_MARK), F.lit(False))
+
+
 def decode_payload(
     df: DataFrame,
     schema: StructType,
@@ -109,13 +126,10 @@ def decode_payload(
     value = F.col(f"`{value_col}`")
     text = value.cast("string")
     base = df.select(*keep_cols, (value.isNull() | (F.octet_length(value) == 0)).alias("__empty"), text.alias("__text"))
-    # Wrapping the text in brackets makes the parser reject anything after the
-    # first object, such as a second object or stray text.
-    wrapped = F.try_parse_json(F.concat(F.lit("["), F.col("__text"), F.lit("]")))
+    wrapped = in_array(F.col("__text"))
     parsed = base.select("*", F.inline(F.array(F.struct(wrapped.alias("__w")))))
     one_object = (
-        F.col("__w").isNotNull()
-        & F.try_variant_get("__w", "$[1]", "variant").isNull()
+        alone(F.col("__w"))
         & F.ltrim(F.col("__text"), F.lit(" \t\r\n")).startswith("{")
     )
     paths = [f"$[0]{_key_path(key_map.get(n, n))[1:]}" for n in names]

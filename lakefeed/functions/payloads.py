@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lakefeed.functions.json_codec import decode_payload
+from lakefeed.functions.json_codec import alone, decode_payload, in_array
 from lakefeed.functions.topics import topic_matches
 from lakefeed.schemas import HEART_RATE, SENSOR, TICK
 
@@ -97,11 +97,10 @@ def infer_payload_schema(envelope: DataFrame) -> DataFrame:
     aggregation.
     """
     text = F.col("value").cast("string")
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    wrapped = in_array(text)
     obj = F.try_variant_get(wrapped, "$[0]", "variant")
     one_object = (
-        wrapped.isNotNull()
-        & F.try_variant_get(wrapped, "$[1]", "variant").isNull()
+        alone(wrapped)
         & text.rlike(r"^[ \t\r\n]*\{")
     )
     as_map = F.try_variant_get(obj, "$", "map<string,variant>")

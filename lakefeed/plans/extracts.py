@@ -55,7 +55,7 @@ def land_incremental(
     opts = table_options(options, table)
     src = jdbc.read_numeric_splits(spark, opts, split_col, splits, None) if splits and split_col else jdbc.read_table(spark, opts)
     extract = transforms.incremental_extract(src, cutoff_col, cutoff)
-    return files.land_partitioned_extract(extract, lake_root, table, cutoff_col)
+    return files.land_partitioned_extract(extract, lake_root, table, cutoff_col, cutoff)
 
 
 # -- used-car listings ---------------------------------------------------------
@@ -145,4 +145,6 @@ def shipment_round_trip(
     catalog.external_table(spark, "lake", "shipments_by_quarter", table_schema, path, partition_columns=["quarter"])
     copy = lake_files.partitioned_scan(spark, path, data_schema, ["quarter"])
     q2 = copy.where(F.col("quarter") == F.lit("2")).orderBy("shipmt_id").limit(10)
-    return q2.select(*[F.col(c).cast("bigint").alias(c) if c == "quarter" else F.col(c) for c in cleaned.columns])
+    return q2.select(*[
+        (F.col(f.name) if f.name in cleaned.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in SHIPMENTS.fields
+    ])

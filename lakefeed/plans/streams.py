@@ -17,7 +17,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from lakefeed.functions import payloads
 from lakefeed.functions.timestamps import INGEST_COLUMNS
 from lakefeed.operators import aggregates, joins, windows
-from lakefeed.schemas import CATALOG_SALES, ENVELOPE, HEART_RATE, SENSOR, TICK, flat_schema, spark_type
+from lakefeed.schemas import CATALOG_SALES, ENVELOPE, HEART_RATE, SENSOR, TICK, flat_schema
 from lakefeed.session import ensure_utc, join_path, read_source, run_folder, spread
 from lakefeed.sinks import delivery
 from lakefeed.sources import catalog
@@ -128,7 +128,7 @@ def raw_archive(spark: SparkSession, source_dir: str) -> DataFrame:
         "checkpointLocation", checkpoint_folder(spark, "raw_archive")
     )
     drain(writer, join_path(root, "ops_log"))
-    return spark.read.text(join_path(root, "ops_log")).select(F.col("value").alias("line"))
+    return spark.read.option("lineSep", "\n").text(join_path(root, "ops_log")).select(F.col("value").alias("line"))
 
 
 RAW_ARCHIVE_SQL = "SELECT decode(value) AS line FROM messages WHERE topic = 'ops/log' AND value IS NOT NULL"
@@ -210,18 +210,15 @@ def stream_top_k(
 def ticker_top_k(spark: SparkSession, source_dir: str, k: int = 5, delay: str = WATERMARK_DELAY) -> DataFrame:
     """Five most frequent tickers per 60 s window of arrival, as a continuous query.
 
-    The payload schema is first inferred from a bounded read of the stream;
-    results go to a named, typed output stream (the ``analytics.ticker_top_k``
+    Ticks are decoded with their declared schema, so an odd payload affects
+    only itself.  Results go to a named, typed output stream (the ``analytics.ticker_top_k``
     table over the output folder).
     """
     root = run_folder(spark, "ticker_top_k")
-    inferred = payloads.infer_payload_schema(read_source(spark, source_dir, "messages").where(F.col("topic") == payloads.TICK_TOPIC))
-    kinds = {r["column_name"]: r["data_type"] for r in inferred.limit(10_000).collect()}
-    schema = StructType([StructField(n, StringType() if t in ("string", "struct", "array") else spark_type(t)) for n, t in sorted(kinds.items())])
     out = join_path(root, "top_k_output")
 
     def ticks(env: DataFrame) -> DataFrame:
-        return landing.decoded_stream(env, schema, topic=payloads.TICK_TOPIC)
+        return landing.decoded_stream(env, TICK, topic=payloads.TICK_TOPIC)
 
     result = stream_top_k(spark, source_dir, ticks, "TICKER", k, 60, out, "ticker_top_k", delay)
     catalog.create_database(spark, "analytics")
@@ -335,7 +332,7 @@ def stream_to_delivery(spark: SparkSession, source_dir: str, size_bytes: int = 5
         _deliver_batch(batch, batch_id, out, size_bytes)
 
     drain(env.writeStream.foreachBatch(_deliver).option("checkpointLocation", checkpoint_folder(spark, "stream_to_delivery")))
-    files = spark.read.schema("value string, year string, month string, day string, batch_id string").text(out)
+    files = spark.read.schema("value string, year string, month string, day string, batch_id string").option("lineSep", "\n").text(out)
     return files.select("year", "month", "day", F.col("value").cast("binary").alias("payload"))
 
 

@@ -73,7 +73,7 @@ def incremental_extract(
     """
     root = lake_root or lake_folder(spark, "incremental_extract", source_dir)
     extract = transforms.incremental_extract(read_source(spark, source_dir, "catalog_sales"), "cs_sold_date_sk", cutoff)
-    return files.land_partitioned_extract(extract, root, "catalog_sales", "cs_sold_date_sk")
+    return files.land_partitioned_extract(extract, root, "catalog_sales", "cs_sold_date_sk", cutoff)
 
 
 INCREMENTAL_EXTRACT_SQL = f"SELECT * FROM catalog_sales WHERE cs_sold_date_sk >= {SOLD_DATE_CUTOFF}"

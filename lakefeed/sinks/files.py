@@ -68,16 +68,18 @@ def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
     return path
 
 
-def land_partitioned_extract(df: DataFrame, root: str, table: str, partition_col: str) -> DataFrame:
+def land_partitioned_extract(df: DataFrame, root: str, table: str, partition_col: str, cutoff) -> DataFrame:
     """Land an extract partitioned by one column, replacing only the partitions it holds.
 
-    Returns the landed rows read back with the extract's column order and types.
+    Returns the landed rows from ``cutoff`` on, read back with the extract's
+    column order and types; rows of earlier runs below it stay in the lake.
     """
     spark = df.sparkSession
     types = {f.name: f.dataType for f in df.schema.fields}
     path = write_parquet(df, root, table, mode="overwrite", partition_by=[partition_col], dynamic_overwrite=True)
     back = spark.read.parquet(path)
-    return back.select(*[F.col(f"`{c}`").cast(types[c]).alias(c) for c in df.columns])
+    kept = back.select(*[F.col(f"`{c}`").cast(types[c]).alias(c) for c in df.columns])
+    return kept.where(F.col(f"`{partition_col}`") >= F.lit(cutoff))
 
 
 def write_json(df: DataFrame, path: str, mode: str = "append", partition_by: Sequence[str] = ()) -> str:
