@@ -59,6 +59,20 @@ def test_passages_are_cut_from_the_later_document(ready):
     assert len(kept[93]) == len(prose(93, 30000)) and kept[90] is None
 
 
+def test_copies_and_rows_that_repeat_an_id(ready):
+    whole, other = prose(11, 90), prose(12, 90)
+    docs = table(ready, [(1, whole), (2, whole), (3, other), (3, other), (4, other + " " + whole), (5, whole), (5, prose(13, 20))])
+    kept = sorted((r.doc_id, r.text) for r in repeated_passages.cut_repeats(docs).collect())
+    assert kept[0] == (1, whole) and kept[1] == (2, "") and kept[2:4] == [(3, other)] * 2 and kept[4] == (4, " ")
+    assert (5, prose(13, 20)) in kept and len(kept) == 7
+
+
+def test_equal_minima_have_a_window_each():
+    values = np.tile(text.mix(np.arange(1, 31, dtype=np.uint64)), 8)
+    centres = {c for c, _, _ in repeated_passages.compact_windows(values, 46)}
+    assert centres == {s + int(np.argmin(values[s : s + 46])) for s in range(len(values) - 45)}
+
+
 def test_compact_windows_match_all_windows():
     values = text.mix(np.arange(7, 407, dtype=np.uint64))
     centres = {c for c, _, _ in repeated_passages.compact_windows(values, 46)}
