@@ -59,6 +59,20 @@ def test_passages_are_cut_from_the_later_document(ready):
     assert len(kept[93]) == len(prose(93, 30000)) and kept[90] is None
 
 
+def test_a_part_in_an_earlier_document_hides_no_passage(ready):
+    passage = prose(21, 60)
+    part = " ".join(passage.split()[8:53])
+    texts = [(1, f"{prose(22, 30)} {part} {prose(23, 30)}"), (2, f"{prose(24, 40)} {passage}"), (3, f"{passage} {prose(25, 40)}")]
+    got = repeated_passages.repeated_passages(table(ready, texts)).collect()
+    assert [(r.doc_id, r.source_id, r.first, r.last) for r in got] == [(3, 2, 0, len(passage))]
+
+
+def test_a_line_repeated_in_both_documents_is_a_passage(ready):
+    lines = " ".join([prose(26, 13)] * 5)
+    got = repeated_passages.repeated_passages(table(ready, [(1, f"{prose(27, 30)} {lines}"), (2, f"{lines} {prose(28, 30)}")])).collect()
+    assert [(r.doc_id, r.source_id, r.first, r.last) for r in got] == [(2, 1, 0, len(lines))]
+
+
 def test_copies_and_rows_that_repeat_an_id(ready):
     whole, other = prose(11, 90), prose(12, 90)
     docs = table(ready, [(1, whole), (2, whole), (3, other), (3, other), (4, other + " " + whole), (5, whole), (5, prose(13, 20))])
