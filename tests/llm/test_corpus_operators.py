@@ -43,6 +43,14 @@ def test_near_duplicates_group_copies_and_edits(ready):
     assert near_duplicates.keep_one_of_each(docs).filter("doc_id in (1, 2, 3, 94)").count() == 2
 
 
+def test_a_chain_of_edits_is_one_group_whichever_text_leads(ready):
+    # All three agree in both bands, and the text in the middle of the chain is not the one that leads them.
+    first, other = prose(102, 300).split(), prose(202, 300).split()
+    chain = table(ready, [(i, " ".join(other[: 25 * i] + first[25 * i :])) for i in range(3)])
+    got = near_duplicates.near_duplicate_groups(chain, bands=2, rows=1).collect()
+    assert {r.class_id for r in got} == {0}
+
+
 def test_weighted_samples_agree_as_often_as_the_sets_are_alike():
     values = text.mix(np.arange(1, 301, dtype=np.uint64))
     a, b = values[:250], values[50:]
