@@ -26,6 +26,13 @@ def test_text_after_an_object_is_malformed(spark):
     assert got == {0: None, 1: MALFORMED_JSON, 2: MALFORMED_JSON, 3: MALFORMED_JSON, 4: None}
 
 
+def test_objects_after_a_deep_one_are_kept(spark):
+    deep = '{"a": ' + "[" * 40 + '{"b": "}"}' + "]" * 40 + "}"
+    body = deep + GOOD.decode() + "\n" + GOOD.decode() + '{"cut": "'
+    rows = delivery.split_delivered(spark.createDataFrame([("k", bytearray(body.encode()))], "object_key string, body binary")).collect()
+    assert [r.error_type is None for r in sorted(rows, key=lambda r: r.position)] == [False, True, True, False]
+
+
 def test_fields_may_be_empty_first_or_very_long(spark):
     lines = [",b,c", '"' + "x" * 100_000 + '",b', 'a,"b ""c"", d"', 'a"b,c', ""]
     rows = spark.createDataFrame([(i, x) for i, x in enumerate(lines)], "n int, line string")
