@@ -51,6 +51,14 @@ def test_a_chain_of_edits_is_one_group_whichever_text_leads(ready):
     assert {r.class_id for r in got} == {0}
 
 
+def test_different_texts_without_id_or_under_one_id_stay(ready):
+    texts = [prose(30 + i, 60) for i in range(5)]
+    docs = table(ready, [(None, texts[0]), (None, texts[1]), (7, texts[2]), (7, texts[3]), (None, texts[4]), (None, texts[4])])
+    assert sorted(r.text for r in near_duplicates.keep_one_of_each(docs).collect()) == sorted(texts)
+    items = ready.createDataFrame([(1, texts[0]), (2, texts[2])], "item_id long, text string")
+    assert {r.text for r in decontamination.without_benchmark(docs, items).collect()} == {texts[1], texts[3], texts[4]}
+
+
 def test_weighted_samples_agree_as_often_as_the_sets_are_alike():
     values = text.mix(np.arange(1, 301, dtype=np.uint64))
     a, b = values[:250], values[50:]
