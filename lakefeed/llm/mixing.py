@@ -55,9 +55,11 @@ def mix_sources(
 ) -> DataFrame:
     """Every document with the words that the mix takes from it, repeats counted.
 
-    The documents of a source are shuffled by hash and cut into blocks of equal
-    word counts.  Slot ``i`` of the schedule takes the next block of the source
-    whose share of the targets covers the golden-ratio point ``i``.  The result
+    The documents of a source are shuffled by hash, and its target is cut into
+    as many equal blocks as it has slots.  Slot ``i`` of the schedule takes the
+    next block of the source whose share of the targets covers the golden-ratio
+    point ``i``; a source whose share covers none has one slot.  So every source
+    gives its target to the word, however large the corpus is.  The result
     has all input columns plus ``size``, ``source_size``, ``target``, ``taken``
     and ``first_slot``, the document's place in the mix (null if not taken).
     Columns of those names in the input are replaced.  Null and empty texts
@@ -95,42 +97,37 @@ def mix_sources(
         .join(runs, F.col("source").eqNullSafe(F.col("s")) & (F.col("run") == F.col("r")))
         .join(targets.select(F.col("source").alias("t"), "n", "source_size", "target", "total"), F.col("source").eqNullSafe(F.col("t")))
         .withColumn("start", F.col("run_start") + F.col("inside"))
-        .withColumn("block", F.greatest(F.lit(1), F.ceil(F.col("total") / slots)))
     )
     total = F.sum("target").over(Window.partitionBy(F.lit(1)))
     upto = F.sum("target").over(Window.partitionBy(F.lit(1)).orderBy("n").rowsBetween(before, 0))
-    shares = (
-        targets.filter("target > 0")
-        .select("n", ((upto - F.col("target")) / total).alias("lo"), (upto / total).alias("hi"))
-        .withColumn("cell", F.explode(F.sequence(F.floor(F.col("lo") * CELLS), F.floor(F.col("hi") * CELLS))))
-    )
+    bounds = targets.filter("target > 0").select("n", ((upto - F.col("target")) / total).alias("lo"), (upto / total).alias("hi"))
+    shares = bounds.withColumn("cell", F.explode(F.sequence(F.floor(F.col("lo") * CELLS), F.floor(F.col("hi") * CELLS))))
     wanted = targets.agg(F.max("total")).first()[0] or 0.0
+    count = min(slots, math.ceil(wanted))
     points = (
-        spark.range(min(slots, math.ceil(wanted / max(1, math.ceil(wanted / slots))))).withColumnRenamed("id", "slot")
+        spark.range(count).withColumnRenamed("id", "slot")
         .select("slot", F.expr(f"(slot + 0.5D) * {GOLDEN}D % 1.0D").alias("point"))
         .withColumn("cell", F.floor(F.col("point") * CELLS))
     )
-    schedule = (
-        points.join(shares, "cell").filter((F.col("point") >= F.col("lo")) & (F.col("point") < F.col("hi")))
-        .select("n", "slot", (F.row_number().over(Window.partitionBy("n").orderBy("slot")) - 1).alias("turn"))
-    )
-    copies = placed.filter("size > 0").withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(max_repeats - 1)))).withColumn(
-        "at", F.col("start") + F.col("copy") * F.col("source_size")
-    )
-    pieces = copies.withColumn(
-        "turn", F.explode(F.sequence(F.floor(F.col("at") / F.col("block")), F.floor((F.col("at") + F.col("size") - 1) / F.col("block"))))
+    covered = points.join(shares, "cell").filter((F.col("point") >= F.col("lo")) & (F.col("point") < F.col("hi"))).select("n", "slot")
+    single = bounds.join(covered.select("n").distinct(), "n", "left_anti").select("n", F.floor(F.col("lo") * count).alias("slot"))
+    schedule = covered.union(single).select(
+        "n", "slot", (F.row_number().over(Window.partitionBy("n").orderBy("slot")) - 1).cast("long").alias("turn")
     )
-    end = F.least(F.col("at") + F.col("size"), (F.col("turn") + 1) * F.col("block"))
-    key = ["doc_id", "source", "size", "text_key", "start"]
+    schedule = stored(schedule, "mix-schedule")
+    blocks = schedule.groupBy(F.col("n").alias("of")).agg(F.count("*").alias("blocks"))
+    goal = F.ceil(F.col("target") - 1e-6)
+    given = [
+        F.greatest(F.lit(0), F.least(F.col("start") + copy * F.col("source_size") + F.col("size"), goal) - F.col("start") - copy * F.col("source_size"))
+        for copy in range(max_repeats)
+    ]
     taken = (
-        pieces.join(schedule, ["n", "turn"])
-        .withColumn("part", end - F.greatest(F.col("at"), F.col("turn") * F.col("block")))
-        .groupBy(*key).agg(F.sum("part").cast("long").alias("taken"), F.min("slot").alias("first_slot"))
+        placed.withColumn("taken", sum(given, F.lit(0)).cast("long")).join(blocks, F.col("n") == F.col("of"), "left")
+        .withColumn("next", F.when(F.col("taken") > 0, F.floor(F.col("start") / goal * F.col("blocks"))))
     )
-    taken = taken.toDF(*[f"taken_{c}" for c in key], "taken", "first_slot")
-    same = [F.col(c).eqNullSafe(F.col(f"taken_{c}")) for c in key]
-    result = placed.join(taken, same, "left").select(
-        *key, "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"), "first_slot"
+    turns = schedule.select(F.col("n").alias("of_n"), "turn", F.col("slot").alias("first_slot"))
+    result = taken.join(turns, (F.col("n") == F.col("of_n")) & (F.col("next") == F.col("turn")), "left").select(
+        "doc_id", "source", "size", "text_key", "start", "source_size", "target", "taken", "first_slot"
     )
     if not keep_columns:
         return result.select("doc_id", *added)

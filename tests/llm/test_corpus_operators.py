@@ -129,6 +129,12 @@ def test_mix_reaches_targets(ready):
     assert mixed.filter("taken > 2 * size").isEmpty()
 
 
+def test_a_small_source_meets_its_target_with_few_slots(ready):
+    docs = table(ready, [(i, prose(i, 50)) for i in range(200)], {i: "c" if i < 2 else "a" for i in range(200)})
+    for r in mixing.mix_sources(docs, slots=8).groupBy("source").agg(F.sum("taken").alias("t"), F.first("target").alias("g")).collect():
+        assert abs(r.t - r.g) <= 1
+
+
 def test_fingerprints_survive_shifts():
     whole = prose(9, 2000)
     a, b = chunk_fingerprints.fingerprint(whole), chunk_fingerprints.fingerprint("new start " + whole)
