@@ -85,7 +85,7 @@ def onboard_car_listings(
     rows = listings.loaded(parsed)
     cut_report = quality.width_violations(rows, CAR_LISTING_WIDTHS)
     cut = listings.cut_to_width(rows, CAR_LISTING_WIDTHS)
-    numbered = keys.surrogate_key_by(cut, ["file_name", "line_no"]).select("id", *CAR_LISTING_FIELDS)
+    numbered = keys.surrogate_key(cut, ["file_name", "line_no"]).select("id", *CAR_LISTING_FIELDS)
     types = {"id": "BIGINT", **CAR_LISTING_DDL_TYPES}
     jdbc_sink.load_table(numbered, options, CAR_TABLE, types, primary_key=["id"])
     stored = jdbc.read_table(spark, table_options(options, CAR_TABLE))

@@ -8,18 +8,23 @@ returns what it wrote, read back from the files.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
+from datetime import datetime, timezone
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakefeed.schemas import SHIPMENTS, WAREHOUSE
-from lakefeed.session import read_source, run_folder
+from lakefeed.functions.timestamps import INGEST_COLUMNS
+from lakefeed.schemas import SENSOR, SHIPMENTS, WAREHOUSE
+from lakefeed.session import join_path, read_source, run_folder
 from lakefeed.sinks import files
-from lakefeed.sources import catalog
+from lakefeed.sources import catalog, crawl
 from lakefeed.sources import files as lake_files
 
 LANDING_ROOT = "lake/sensor_landing/"
 SHIPMENTS_ROOT = "lake/shipments/"
+LAST_CRAWL = datetime(2026, 3, 15, tzinfo=timezone.utc)
 LANDING_EXCLUDES = ["checkpoint/**", "_spark_metadata/**"]
 
 
@@ -53,10 +58,45 @@ def csv_sink(spark: SparkSession, source_dir: str, output_root: str | None = Non
 CSV_SINK_SQL = "SELECT * FROM warehouse"
 
 
-def discover_partitions(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Partitions, data files and bytes of the landing and shipment tables."""
+def lake_tables(spark: SparkSession, lake_root: str, database: str) -> dict[str, Callable[[DataFrame], int]]:
+    """The landing and shipment tables by their root, declared in ``database``: each registers partitions with its table."""
+    found = {}
+    for root, schema, keys in ((LANDING_ROOT, SENSOR, INGEST_COLUMNS), (SHIPMENTS_ROOT, SHIPMENTS, ["quarter"])):
+        location = join_path(lake_root, root)
+        name = crawl.declare_table(spark, database, root.rstrip("/").rpartition("/")[2], schema, keys, location)
+        found[root] = partial(crawl.register_partitions, spark, name, keys, location)
+    return found
+
+
+def discover_partitions(
+    spark: SparkSession, source_dir: str, lake_root: str | None = None, database: str = "discovered_lake"
+) -> DataFrame:
+    """Partitions, data files and bytes of the landing and shipment tables, each registered with its table.
+
+    ``lake_root`` is the folder that the listed paths start from.
+    """
+    found = catalog.partition_values(read_source(spark, source_dir, "file_listing"), [LANDING_ROOT, SHIPMENTS_ROOT])
+    for root, register in lake_tables(spark, lake_root or run_folder(spark, "discovered"), database).items():
+        register(found.where(F.col("table_root") == root))
+    return found
+
+
+def incremental_crawl(
+    spark: SparkSession, source_dir: str, last_crawl: datetime = LAST_CRAWL, lake_root: str | None = None, database: str = "crawled_lake"
+) -> DataFrame:
+    """Partitions that were added or changed since the last crawl; added ones are registered with their table.
+
+    A table that is new to the catalog first gets the partitions known before
+    that crawl.
+    """
     listing = read_source(spark, source_dir, "file_listing")
-    return catalog.partition_values(listing, [LANDING_ROOT, SHIPMENTS_ROOT])
+    roots = [LANDING_ROOT, SHIPMENTS_ROOT]
+    known = catalog.partition_values(listing.where(F.col("modified_at") < F.lit(last_crawl)), roots)
+    changes = crawl.changed_partitions(listing, roots, last_crawl)
+    for root, register in lake_tables(spark, lake_root or run_folder(spark, "crawled"), database).items():
+        register(known.where(F.col("table_root") == root))
+        register(changes.where((F.col("table_root") == root) & (F.col("status") == "added")))
+    return changes
 
 
 _DATA_FILES = """
@@ -77,6 +117,20 @@ DISCOVER_PARTITIONS_SQL = " UNION ALL ".join(
 )
 
 
+INCREMENTAL_CRAWL_SQL = """
+WITH found AS (
+  SELECT regexp_extract(path, '^lake/(sensor_landing|shipments)/') AS table_root, string_split(path, '/') AS parts, size_bytes,
+         modified_at >= TIMESTAMPTZ '2026-03-15 00:00:00+00' AS fresh
+  FROM file_listing
+  WHERE NOT regexp_matches(path, '/(checkpoint|_spark_metadata|_temporary)/') AND NOT regexp_matches(path, '(/[_.][^/]*|[.]tmp|/)$')
+)
+SELECT table_root, array_to_string(list_filter(parts[3:len(parts) - 1], lambda x: contains(x, '=')), '/') AS partition,
+       CASE WHEN bool_and(fresh) THEN 'added' ELSE 'changed' END AS status, count(*) FILTER (WHERE fresh) AS new_files,
+       CAST(sum(size_bytes) FILTER (WHERE fresh) AS BIGINT) AS new_bytes
+FROM found WHERE table_root <> '' GROUP BY 1, 2 HAVING bool_or(fresh)
+"""
+
+
 def discover_with_exclusions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Data files of the landing table, skipping checkpoint and metadata folders."""
     listing = read_source(spark, source_dir, "file_listing")

@@ -329,10 +329,11 @@ def stream_to_delivery(spark: SparkSession, source_dir: str, size_bytes: int = 5
     env = message_stream(spark, source_dir).where(F.col("topic") == F.lit(payloads.TICK_TOPIC))
 
     def _deliver(batch: DataFrame, batch_id: int) -> None:
-        _deliver_batch(batch, batch_id, out, size_bytes)
+        delivery.deliver_buffers(batch, out, size_bytes, batch_id)
 
     drain(env.writeStream.foreachBatch(_deliver).option("checkpointLocation", checkpoint_folder(spark, "stream_to_delivery")))
-    files = spark.read.schema("value string, year string, month string, day string, batch_id string").option("lineSep", "\n").text(out)
+    schema = "value string, year string, month string, day string, batch_id string, buffer string"
+    files = spark.read.schema(schema).option("lineSep", "\n").text(out)
     return files.select("year", "month", "day", F.col("value").cast("binary").alias("payload"))
 
 
@@ -347,33 +348,12 @@ def start_delivery(
     from lakefeed.streaming.runner import interval_writer
 
     def _deliver(batch: DataFrame, batch_id: int) -> None:
-        _deliver_batch(batch, batch_id, out, size_bytes)
+        delivery.deliver_buffers(batch, out, size_bytes, batch_id)
 
     return interval_writer(envelope.writeStream.foreachBatch(_deliver).option("checkpointLocation", checkpoint),
                            interval_seconds).start()
 
 
-def _deliver_batch(batch: DataFrame, batch_id: int, out: str, size_bytes: int) -> None:
-    # The batch is used twice (file assignment and the write); keep it so the
-    # source is read once.
-    batch = batch.persist()
-    try:
-        _file_batch(batch, batch_id, out, size_bytes)
-    finally:
-        batch.unpersist()
-
-
-def _file_batch(batch: DataFrame, batch_id: int, out: str, size_bytes: int) -> None:
-    placed = batch.join(delivery.assign_files(batch, size_bytes).select("partition", "offset", "file_no"),
-                        ["partition", "offset"])
-    staged, keys = delivery.with_template_columns(placed, delivery.DAY_FOLDERS, "timestamp")
-    lines = staged.select(F.coalesce(F.col("value").cast("string"), F.lit("")).alias("value"), *keys,
-                          F.lit(batch_id).alias("batch_id"), "partition", "file_no")
-    (lines.repartition("partition", "file_no").drop("partition", "file_no").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").option("lineSep", "\n")
-     .partitionBy(*keys, "batch_id").text(out))
-
-
 def kafka_source(spark: SparkSession, source_dir: str) -> DataFrame:
     """All topics from the earliest offset until caught up, each stored record once."""
     root = run_folder(spark, "kafka_source")
@@ -439,12 +419,8 @@ def convert_health_stream(
         decoded = landing.decoded_stream(batch, schema, topic_filter=payloads.HEALTH_FILTER, with_errors=True).persist()
         try:
             good = decoded.where(F.col("error_type").isNull())
-            # Buffered files: per source partition, in offset order, a new file
-            # starts every ``buffer_bytes`` of payload.
-            placed = good.join(delivery.assign_files(good, buffer_bytes).select("partition", "offset", "file_no"),
-                               ["partition", "offset"])
-            (placed.repartition("partition", "file_no").select(*[f.name for f in schema.fields])
-             .write.mode("overwrite").parquet(join_path(out, f"batch={batch_id}")))
+            (delivery.in_buffers(good, buffer_bytes).select(*[f.name for f in schema.fields], "buffer")
+             .write.mode("overwrite").partitionBy("buffer").parquet(join_path(out, f"batch={batch_id}")))
             bad = decoded.where(F.col("error_type").isNotNull()).withColumnRenamed("ingest_ts", "timestamp")
             delivery.deliver_errors(bad, join_path(errors, f"batch={batch_id}"), mode="overwrite")
         finally:
@@ -459,7 +435,12 @@ def format_conversion(spark: SparkSession, source_dir: str) -> DataFrame:
     table = declare_heart_rate_table(spark, join_path(root, "heartrate"))
     convert_health_stream(spark, message_stream(spark, source_dir), table, join_path(root, "heartrate"),
                           join_path(root, "errors"), checkpoint_folder(spark, "format_conversion"))
-    return spark.read.schema(HEART_RATE).parquet(join_path(root, "heartrate", "batch=*"))
+    return read_converted(spark, join_path(root, "heartrate"))
+
+
+def read_converted(spark: SparkSession, out: str, schema: StructType = HEART_RATE) -> DataFrame:
+    """The rows that :func:`convert_health_stream` has landed."""
+    return spark.read.schema(schema).parquet(join_path(out, "batch=*")).select(*schema.names)
 
 
 def heart_rate_summary(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -468,6 +449,5 @@ def heart_rate_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     table = declare_heart_rate_table(spark, join_path(root, "heartrate"))
     convert_health_stream(spark, message_stream(spark, source_dir), table, join_path(root, "heartrate"),
                           join_path(root, "errors"), checkpoint_folder(spark, "heart_rate_summary"))
-    landed = spark.read.schema(HEART_RATE).parquet(join_path(root, "heartrate", "batch=*"))
-    return aggregates.heart_rate_counts(landed)
+    return aggregates.heart_rate_counts(read_converted(spark, join_path(root, "heartrate")))
 

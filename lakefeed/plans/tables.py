@@ -160,7 +160,7 @@ SELECT 'null_key', count(*) FILTER (WHERE cs_item_sk IS NULL OR cs_order_number
 def surrogate_key(spark: SparkSession, source_dir: str) -> DataFrame:
     """Shipment ids numbered 1..n in id order."""
     ships = read_source(spark, source_dir, "shipments").select("shipmt_id")
-    return keys.surrogate_key(ships, "shipmt_id").select("shipmt_id", "id")
+    return keys.surrogate_key(ships, ["shipmt_id"]).select("shipmt_id", "id")
 
 
 SURROGATE_KEY_SQL = "SELECT shipmt_id, row_number() OVER (ORDER BY shipmt_id) AS id FROM shipments"

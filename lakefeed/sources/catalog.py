@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,18 +32,20 @@ def external_table(
     location: str,
     fmt: str = "parquet",
     partition_columns: Sequence[str] = (),
+    recover: bool = True,
 ) -> str:
     """Declare a typed table over an existing folder, creating the database if needed.
 
     Declaring it again when both exist changes nothing; dropping the table
-    leaves the files.  Partitioned tables get their folders registered.
+    leaves the files.  Partitioned tables get their folders registered, unless
+    ``recover`` is false.
     """
     create_database(spark, database)
     name = qualified(database, table)
     cols = ", ".join(f"{quote(f.name)} {f.dataType.simpleString()}" for f in schema.fields)
     parts = f" PARTITIONED BY ({', '.join(quote(c) for c in partition_columns)})" if partition_columns else ""
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING {fmt}{parts} LOCATION '{location}'")
-    if partition_columns:
+    if partition_columns and recover:
         recover_partitions(spark, f"{database}.{table}")
     return f"{database}.{table}"
 
@@ -124,21 +127,22 @@ def data_files(listing: DataFrame, root: str) -> DataFrame:
     return listing.where(F.col("path").startswith(root)).withColumn("__folders", folders).where(keep)
 
 
-def partition_values(listing: DataFrame, roots: Sequence[str]) -> DataFrame:
-    """Per (table root, partition path) the data files and their summed bytes.
+def partitioned_files(listing: DataFrame, roots: Sequence[str]) -> DataFrame:
+    """Data files under the table roots with their ``table_root`` and ``partition``.
 
     The partition is the ordered list of ``key=value`` folder names between
     the root and the file, joined by ``/``, as written.
     """
-    out = None
-    for root in roots:
-        files = data_files(listing, root)
-        part = F.array_join(F.filter("__folders", lambda d: d.contains("=")), "/")
-        agg = files.groupBy(part.alias("partition")).agg(
-            F.count(F.lit(1)).alias("files"), F.sum("size_bytes").cast("bigint").alias("bytes")
-        ).select(F.lit(root).alias("table_root"), "partition", "files", "bytes")
-        out = agg if out is None else out.unionByName(agg)
-    return out
+    partition = F.array_join(F.filter("__folders", lambda d: d.contains("=")), "/").alias("partition")
+    found = [data_files(listing, root).select(F.lit(root).alias("table_root"), partition, "size_bytes", "modified_at") for root in roots]
+    return reduce(DataFrame.unionByName, found)
+
+
+def partition_values(listing: DataFrame, roots: Sequence[str]) -> DataFrame:
+    """Per (table root, partition path) the data files and their summed bytes."""
+    return partitioned_files(listing, roots).groupBy("table_root", "partition").agg(
+        F.count(F.lit(1)).alias("files"), F.sum("size_bytes").cast("bigint").alias("bytes")
+    )
 
 
 def glob_regex(glob: str) -> str:

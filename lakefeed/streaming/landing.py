@@ -8,8 +8,10 @@ source position, so a restarted job resumes without loss or duplicates.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -18,6 +20,9 @@ from lakefeed.functions.json_codec import decode_payload
 from lakefeed.functions.timestamps import INGEST_COLUMNS, ingest_columns
 from lakefeed.functions.topics import topic_matches
 
+#: Offsets of a topic partition whose replays are found together.
+OFFSETS_PER_KEY = 1_000_000
+
 
 def decoded_stream(
     envelope: DataFrame,
@@ -55,20 +60,17 @@ def landing_writer(
     fmt: str = "parquet",
     partition_by: Sequence[str] = INGEST_COLUMNS,
     hook: Callable[[DataFrame], DataFrame] | None = None,
-    spread: int = 1,
 ):
     """A file-sink writer partitioned by the ingest columns.
 
     ``hook`` is user logic applied to the stream before it is written.  Rows
-    are shuffled on the partition columns plus a salt of ``spread`` values, so
-    each folder receives at most ``spread`` files per micro-batch.
+    are brought together by folder, so that each gets few files; adaptive
+    execution splits a folder with more than
+    ``spark.sql.adaptive.advisoryPartitionSizeInBytes`` over several tasks.
     """
     staged = hook(df) if hook else df
-    if partition_by and spread:
-        # Spread each folder's rows over a few tasks: a replay of many hours
-        # writes in parallel, and a hot hour never sits in one task.
-        salt = F.pmod(F.xxhash64(*[F.col(c) for c in staged.columns]), F.lit(spread))
-        staged = staged.repartition(*[F.col(c) for c in partition_by], salt)
+    if partition_by:
+        staged = staged.hint("rebalance", *partition_by)
     writer = staged.writeStream.format(fmt).option("checkpointLocation", checkpoint).outputMode("append")
     if fmt == "json":
         writer = writer.option("ignoreNullFields", "false").option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
@@ -77,11 +79,38 @@ def landing_writer(
     return writer
 
 
-def once_per_record(envelope: DataFrame) -> DataFrame:
+SEEN = "starts array<long>, ends array<long>"
+
+
+def merged_ranges(starts: np.ndarray, ends: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Ranges (from a start up to, not including, its end) after new single offsets have joined them."""
+    starts, ends = np.sort(np.concatenate([starts, offsets])), np.sort(np.concatenate([ends, offsets + 1]))
+    # Ranges never overlap, so one ends where the next begins or before it.
+    apart = ends[:-1] < starts[1:]
+    return starts[np.concatenate([[True], apart])], ends[np.concatenate([apart, [True]])]
+
+
+def once_per_record(envelope: DataFrame, offsets_per_key: int = OFFSETS_PER_KEY) -> DataFrame:
     """Drop replays: rows equal in topic, partition and offset are one record.
 
-    There is no watermark, so a record that arrives late, by any delay, is kept.
-    The state holds one key per record; for long streams keep it on disk with
-    the RocksDB state store (``spark.sql.streaming.stateStore.providerClass``).
+    A record that arrives late, by any delay, is kept.  The state holds ranges of
+    the offsets seen, not the offsets: it grows with the gaps between them and
+    by one range per ``offsets_per_key`` offsets of a topic partition, which is
+    also what one task reads at most.
     """
-    return envelope.dropDuplicates(["topic", "partition", "offset", "timestamp"])
+    columns = envelope.columns
+
+    def unseen(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        starts, ends = (np.array(x, dtype=np.int64) for x in (state.get if state.exists else ([], [])))
+        for batch in batches:
+            rows = batch.drop_duplicates("offset")
+            offsets = rows["offset"].to_numpy(np.int64)
+            before = np.searchsorted(starts, offsets, side="right")
+            new = offsets >= np.concatenate([[np.iinfo(np.int64).min], ends])[before]
+            if new.any():
+                starts, ends = merged_ranges(starts, ends, offsets[new])
+                yield rows.loc[new, columns]
+        state.update((starts.tolist(), ends.tolist()))
+
+    span = F.floor(F.col("offset") / F.lit(offsets_per_key)).alias("span")
+    return envelope.groupBy("topic", "partition", span).applyInPandasWithState(unseen, envelope.schema, SEEN, "append", "NoTimeout")

@@ -1,6 +1,7 @@
 """Lake writes, discovery and CSV loading against plain-Python statements."""
 
 import re
+import time
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -113,7 +114,7 @@ def test_surrogate_key_same_under_any_partitioning(spark, sf001):
     ids = sorted(r["shipmt_id"] for r in ships.collect())
     want = {s: i + 1 for i, s in enumerate(ids)}
     for parts, buckets in ((1, 1), (7, 3), (16, 50)):
-        got = keys.surrogate_key(ships.repartition(parts), "shipmt_id", buckets=buckets).collect()
+        got = keys.surrogate_key(ships.repartition(parts), ["shipmt_id"], buckets=buckets).collect()
         assert {r["shipmt_id"]: r["id"] for r in got} == want
 
 
@@ -121,10 +122,22 @@ def test_surrogate_key_by_composite_order(spark):
     # Made-up file names and line numbers.
     rows = [("b.csv", 3), ("a.csv", 2), ("b.csv", 1), ("a.csv", 70000), ("a.csv", 5)]
     df = spark.createDataFrame(rows, "file_name string, line_no bigint")
-    got = {(r["file_name"], r["line_no"]): r["id"] for r in keys.surrogate_key_by(df, ["file_name", "line_no"], bucket_width=4).collect()}
+    got = {(r["file_name"], r["line_no"]): r["id"] for r in keys.surrogate_key(df, ["file_name", "line_no"], buckets=4).collect()}
     assert got == {("a.csv", 2): 1, ("a.csv", 5): 2, ("a.csv", 70000): 3, ("b.csv", 1): 4, ("b.csv", 3): 5}
 
 
+def test_surrogate_key_numbers_ties_and_nulls_once(spark):
+    rows = spark.range(1000).selectExpr("IF(id % 10 = 0, NULL, id % 3) AS k", "id AS line")
+    got = sorted((r["id"], r["k"] is not None, r["k"] or 0) for r in keys.surrogate_key(rows, ["k"], buckets=7).collect())
+    assert [g[0] for g in got] == list(range(1, 1001)) and [g[1:] for g in got] == sorted(g[1:] for g in got)
+
+
+def test_ten_thousand_buckets_plan_in_seconds(spark):
+    start = time.monotonic()
+    numbered = keys.surrogate_key(spark.range(100), ["id"], id_col="n", buckets=10_000)
+    assert numbered.where("n != id + 1").isEmpty() and time.monotonic() - start < 60
+
+
 def test_drop_null_fields_opt_in(spark):
     df = spark.createDataFrame([(1, None), (2, None)], "a int, b string").withColumn("c", F.lit(None))
     from lakefeed.operators.transforms import drop_null_fields
