@@ -8,7 +8,7 @@ Checkpoints live under the shared root, outside every table folder.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,9 +49,13 @@ def land_sensor_stream(
     checkpoint: str,
     fmt: str = "parquet",
     hook: Callable[[DataFrame], DataFrame] | None = None,
+    carry: Sequence[str] = (),
 ) -> str:
-    """Decode sensor messages and land them by ingest hour; returns the table folder."""
-    rows = landing.with_ingest_columns(landing.decoded_stream(envelope, SENSOR, topic=payloads.SENSOR_TOPIC))
+    """Decode sensor messages and land them by ingest hour; returns the table folder.
+
+    ``carry`` lists envelope columns to land with them.
+    """
+    rows = landing.with_ingest_columns(landing.decoded_stream(envelope, SENSOR, topic=payloads.SENSOR_TOPIC, carry=carry))
     drain(landing.landing_writer(rows, checkpoint, fmt, hook=hook), table_path)
     return table_path
 

@@ -11,6 +11,7 @@ them.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from lakefeed.functions.timestamps import INGEST_COLUMNS
-from lakefeed.session import join_path, run_folder
+from lakefeed.session import join_path
 
 MIB = 1024 * 1024
 TARGET_BYTES = 64 * MIB
@@ -35,14 +36,20 @@ def _swaps(spark: SparkSession, merged: str) -> DataFrame | None:
         raise
 
 
+def _plain(file: str) -> str:
+    """A file's address with one slash after its scheme: Spark writes local ones with one or three."""
+    scheme, _, path = file.partition(":")
+    return f"{scheme}:/{path.lstrip('/')}"
+
+
 def _table_files(spark: SparkSession, landed: str, merged: str) -> tuple[list[str], list[str]]:
     """The landed and the merged files that make up the table now."""
     swaps = _swaps(spark, merged)
     known = swaps.collect() if swaps is not None else []
-    gone = {r.file for r in known if not r.counts}
+    gone = {_plain(r.file) for r in known if not r.counts}
     return (
-        [f for f in spark.read.parquet(landed).inputFiles() if f not in gone],
-        [r.file for r in known if r.counts and r.file not in gone],
+        [f for f in spark.read.parquet(landed).inputFiles() if _plain(f) not in gone],
+        [r.file for r in known if r.counts and _plain(r.file) not in gone],
     )
 
 
@@ -56,7 +63,7 @@ def _read_files(spark: SparkSession, schema: StructType, base: str, files: Seque
 
 def _table_rows(spark: SparkSession, landed: str, merged: str, schema: StructType) -> DataFrame:
     own, new = _table_files(spark, landed, merged)
-    return _read_files(spark, schema, landed, own).unionByName(_read_files(spark, schema, merged, new))
+    return _read_files(spark, schema, landed, own).unionByName(_read_files(spark, schema, join_path(merged, "files"), new))
 
 
 def read_compacted(spark: SparkSession, landed: str, merged: str, schema: StructType) -> DataFrame:
@@ -88,10 +95,8 @@ def _merge_once(spark: SparkSession, landed: str, merged: str, schema: StructTyp
         return False
     # Equal rows share a part; which rows meet does not depend on the order they are read in.
     part = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in schema.names]), F.col("parts"))
-    dealt = rows.where(F.col("__file").isin(old)) if len(old) < 100 else rows
-    dealt = dealt.join(chosen, inside).select(*schema.names, part.alias("part"))
-    out = run_folder(spark, "merge").rsplit("/", 1)[-1]
-    path = join_path(merged, "files", out)
+    dealt = rows.join(chosen, inside).select(*schema.names, part.alias("part"))
+    path = join_path(merged, "files", f"run={uuid.uuid4().hex[:12]}")
     dealt.repartition(*keys, "part").write.partitionBy(*keys, "part").parquet(path)
     new = spark.read.parquet(path).inputFiles()
     swaps = [(f, False) for f in old] + [(f, True) for f in new]

@@ -112,5 +112,5 @@ def once_per_record(envelope: DataFrame, offsets_per_key: int = OFFSETS_PER_KEY)
                 yield rows.loc[new, columns]
         state.update((starts.tolist(), ends.tolist()))
 
-    span = F.floor(F.col("offset") / F.lit(offsets_per_key)).alias("span")
-    return envelope.groupBy("topic", "partition", span).applyInPandasWithState(unseen, envelope.schema, SEEN, "append", "NoTimeout")
+    spans = envelope.withColumn("__span", F.floor(F.col("offset") / F.lit(offsets_per_key)))
+    return spans.groupBy("topic", "partition", "__span").applyInPandasWithState(unseen, envelope.schema, SEEN, "append", "NoTimeout")
