@@ -123,3 +123,14 @@ def infer_payload_schema(envelope: DataFrame) -> DataFrame:
         .otherwise(F.lit("string"))
     )
     return kinds.select("column_name", data_type.alias("data_type")).orderBy("column_name")
+
+
+def schema_drift(envelope: DataFrame, schema: StructType) -> dict[str, str]:
+    """Payload keys that the declared schema lacks or declares as another kind, with the type they have.
+
+    Numbers match numbers, and text matches text and times.
+    """
+    kinds = {"bigint": "number", "double": "number", "int": "number", "timestamp": "string"}
+    declared = {f.name: f.dataType.simpleString() for f in schema.fields}
+    found = {r["column_name"]: r["data_type"] for r in infer_payload_schema(envelope).collect()}
+    return {name: kind for name, kind in found.items() if kinds.get(kind, kind) != kinds.get(declared.get(name), declared.get(name))}

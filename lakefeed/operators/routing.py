@@ -42,13 +42,6 @@ def _matching_rules(rule_list: list[tuple[str, str, str]]):
     return F.filter(F.array(*candidates), lambda x: x.isNotNull())
 
 
-def route_messages(envelope: DataFrame, rules: DataFrame) -> DataFrame:
-    """Each message once per enabled rule whose filter matches its topic."""
-    rule_list = enabled_rules(rules)
-    routed = envelope.withColumn("__route", F.explode(_matching_rules(rule_list)))
-    return routed.select("*", "__route.rule_name", "__route.target").drop("__route")
-
-
 def routed_counts(envelope: DataFrame, rules: DataFrame) -> DataFrame:
     """Messages per (rule, target, topic).
 

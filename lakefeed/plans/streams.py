@@ -8,6 +8,7 @@ Checkpoints live under the shared root, outside every table folder.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +26,8 @@ from lakefeed.streaming import landing, relays
 from lakefeed.streaming import windows as stream_windows
 from lakefeed.streaming.runner import checkpoint_folder, drain, final_watermark, table_stream
 
+log = logging.getLogger(__name__)
+
 WATERMARK_DELAY = "1 hour"
 SENSOR_FIELDS = [f.name for f in SENSOR.fields]
 LANDED_SCHEMA = StructType(SENSOR.fields + [StructField(c, StringType()) for c in INGEST_COLUMNS])
@@ -214,8 +217,9 @@ def stream_top_k(
 def ticker_top_k(spark: SparkSession, source_dir: str, k: int = 5, delay: str = WATERMARK_DELAY) -> DataFrame:
     """Five most frequent tickers per 60 s window of arrival, as a continuous query.
 
-    Ticks are decoded with their declared schema, so an odd payload affects
-    only itself.  Results go to a named, typed output stream (the ``analytics.ticker_top_k``
+    The payloads' schema is inferred first, and where it departs from the
+    declared one that is logged.  Ticks are decoded with their declared schema all
+    the same, so an odd payload affects only itself.  Results go to a named, typed output stream (the ``analytics.ticker_top_k``
     table over the output folder).
     """
     root = run_folder(spark, "ticker_top_k")
@@ -224,6 +228,9 @@ def ticker_top_k(spark: SparkSession, source_dir: str, k: int = 5, delay: str =
     def ticks(env: DataFrame) -> DataFrame:
         return landing.decoded_stream(env, TICK, topic=payloads.TICK_TOPIC)
 
+    stored = spread(read_source(spark, source_dir, "messages").where(F.col("topic") == payloads.TICK_TOPIC))
+    if drift := payloads.schema_drift(stored, TICK):
+        log.warning("ticks depart from their declared schema: %s", drift)
     result = stream_top_k(spark, source_dir, ticks, "TICKER", k, 60, out, "ticker_top_k", delay)
     catalog.create_database(spark, "analytics")
     spark.sql("DROP TABLE IF EXISTS analytics.ticker_top_k")

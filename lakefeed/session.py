@@ -60,19 +60,6 @@ def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(join_path(source_dir, f"{name}.parquet"))
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so the Python side can open a local path."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
-
-
-def exists(path: str) -> bool:
-    return os.path.exists(local_path(path))
-
-
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     """Spread a batch scan over the cluster's cores before per-row heavy work.
 

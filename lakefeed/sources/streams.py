@@ -29,31 +29,6 @@ def to_envelope(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
-def topic_log_stream(
-    spark: SparkSession,
-    folder: str,
-    glob: str | None = None,
-    max_files_per_trigger: int | None = None,
-    starting: str = EARLIEST,
-) -> DataFrame:
-    """A folder of envelope Parquet files read as a stream, one batch per new file(s).
-
-    This is the file-backed form of a topic: every file added to the folder is a
-    new slice of the log.  ``starting='latest'`` skips the files present when
-    the query first starts; a query resuming from its checkpoint ignores it.
-    """
-    reader = spark.readStream.schema(ENVELOPE)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    if starting == LATEST:
-        reader = reader.option("latestFirst", "false").option("maxFileAge", "0s")
-    elif starting != EARLIEST:
-        raise ValueError("starting is 'earliest' or 'latest'")
-    return to_envelope(reader.parquet(folder))
-
-
 def kafka_options(
     bootstrap_servers: str,
     topics: Sequence[str] | None = None,

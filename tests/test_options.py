@@ -42,6 +42,15 @@ def test_secrets_are_redacted(caplog):
     assert "p4ss" not in caplog.text
 
 
+def test_secrets_in_an_address_are_redacted():
+    # Made-up credentials.
+    for url in ("jdbc:mysql://u:p4ss@db.example/x?ssl=true", "jdbc:sqlserver://db;user=u;password=p4ss;encrypt=true",
+                "jdbc:postgresql://db/x?user=u&password=p4ss", "jdbc:oracle:thin:@//db/x?PassWord=p4ss"):
+        shown = jdbc.redacted({"url": url})["url"]
+        assert "p4ss" not in shown and "db" in shown
+    assert jdbc.redacted({"url": "jdbc:derby:memory:x;create=true"})["url"] == "jdbc:derby:memory:x;create=true"
+
+
 def test_hash_split_predicates_cover_nulls():
     preds = jdbc.hash_split_predicates("name", "CRC32({col})", 3)
     assert preds[0] == "(ABS(MOD(CRC32(name), 3)) = 0 OR name IS NULL)"

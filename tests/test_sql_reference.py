@@ -8,6 +8,7 @@ from tests.helpers import assert_same
 CASES = [
     (tables.select_all, tables.SELECT_ALL_SQL),
     (tables.select_columns, tables.SELECT_COLUMNS_SQL),
+    (tables.apply_mapping, tables.APPLY_MAPPING_SQL),
     (tables.filter_rows, tables.FILTER_ROWS_SQL),
     (tables.incremental_extract, tables.INCREMENTAL_EXTRACT_SQL),
     (tables.python_row_filter, tables.INCREMENTAL_EXTRACT_SQL),
@@ -31,6 +32,6 @@ def test_matches_reference_sql(spark, sf001, job, sql):
     assert_same(job(spark, sf001), sql, sf001)
 
 
-@pytest.mark.parametrize("job,sql", CASES[:12], ids=[c[0].__name__ for c in CASES[:12]])
+@pytest.mark.parametrize("job,sql", CASES[:13], ids=[c[0].__name__ for c in CASES[:13]])
 def test_matches_reference_sql_on_odd_rows(spark, odd_dir, job, sql):
     assert_same(job(spark, odd_dir), sql, odd_dir)
