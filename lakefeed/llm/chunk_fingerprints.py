@@ -11,7 +11,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lakefeed.llm.text import mix, prepare, stored
+from lakefeed.llm.text import mix, prepare
 from lakefeed.session import read_source
 
 #: One random 64-bit number per byte value.
@@ -71,20 +71,29 @@ def likeness(a: str, b: str) -> float:
 def in_id_order(docs: DataFrame) -> DataFrame:
     """Each text with the one that follows it by ascending ``doc_id`` (after the last, the first).
 
-    Rows are sorted in ranges, so no task sees more than its range.  Null ids
-    come first; rows of equal id follow each other by text.
+    Null ids come first; rows of equal id follow each other by the digest of their
+    text.  The order is cut into ranges by keys alone, one per shuffle
+    partition.  Then texts are shuffled once: each goes to its range, and the first
+    one of a range to the range before it as well.
     """
-    order = [F.col("doc_id").asc_nulls_first(), F.col("text")]
-    ranged = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).repartitionByRange(*order)
-    ids = stored(ranged.withColumn("part", F.spark_partition_id()), "ranges")
-    following = F.lead("text").over(Window.partitionBy("part").orderBy(*order))
-    firsts = ids.groupBy("part").agg(F.min_by("text", F.struct(F.col("doc_id").isNotNull(), "doc_id", "text")).alias("first_text"))
-    parts = sorted(r[0] for r in ids.select("part").distinct().collect())
-    after = docs.sparkSession.createDataFrame(list(zip(parts, parts[1:] + parts[:1])), "part int, after int")
-    heads = after.join(firsts.withColumnRenamed("part", "after"), "after").select("part", "first_text")
-    return ids.withColumn("following", following).join(heads, "part").select(
-        "doc_id", "text", F.coalesce("following", "first_text").alias("following")
-    )
+    id_type = docs.schema["doc_id"].dataType
+    key = F.struct(F.col("doc_id").isNotNull().alias("known"), F.col("doc_id").alias("id"), F.md5("text").alias("digest"))
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("key", key)
+    ranges = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = texts.select("key").repartitionByRange(ranges, "key")
+    firsts = sorted((r[1] for r in ranged.groupBy(F.spark_partition_id()).agg(F.min("key")).collect()), key=lambda k: (k.known, k.id, k.digest))
+    if not firsts:
+        return texts.select("doc_id", "text", F.col("text").alias("following"))
+    heads = F.array(*[
+        F.struct(F.lit(k.known).alias("known"), F.lit(k.id).cast(id_type).alias("id"), F.lit(k.digest).alias("digest")) for k in firsts
+    ])
+    own = texts.withColumn("range", F.size(F.filter(heads, lambda head: head <= F.col("key"))))
+    place = F.struct(F.col("range"), F.lit(False).alias("guest"))
+    before = F.struct(F.when(F.col("range") == 1, len(firsts)).otherwise(F.col("range") - 1).alias("range"), F.lit(True).alias("guest"))
+    places = F.when(F.element_at(heads, F.col("range")) == F.col("key"), F.array(place, before)).otherwise(F.array(place))
+    dealt = own.select("doc_id", "text", "key", F.inline(places))
+    following = F.lead("text").over(Window.partitionBy("range").orderBy("guest", "key"))
+    return dealt.withColumn("following", following).filter(~F.col("guest")).select("doc_id", "text", "following")
 
 
 def compare_with_edits(docs: DataFrame) -> DataFrame:

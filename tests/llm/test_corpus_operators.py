@@ -1,5 +1,6 @@
 """Small tables, made up for the tests, against brute force, exact round trips and held-out labels."""
 
+import hashlib
 import random
 
 import numpy as np
@@ -150,6 +151,26 @@ def test_next_document_wraps_around(ready):
     assert got == {1: "", 2: "c", 3: "a"}
 
 
+def test_every_document_meets_the_next_one(ready):
+    texts = [(i * 3, prose(i, 5)) for i in range(300)] + [(None, "a"), (None, "b"), (30, "x"), (30, "x"), (0, None), (897, "z" * 200_000)]
+    order = sorted(((i is not None, i or 0, hashlib.md5((t or "").encode()).hexdigest(), t or "") for i, t in texts))
+    want = sorted((a[3], b[3]) for a, b in zip(order, order[1:] + order[:1]))
+    docs = table(ready, random.Random(1).sample(texts, len(texts)))
+    assert sorted((r.text, r.following) for r in chunk_fingerprints.in_id_order(docs).collect()) == want
+
+
+def test_edited_texts_end_as_the_next_document_begins(ready):
+    texts = [prose(i, 40 * i) for i in range(12)]
+    got = {r.doc_id: r for r in chunk_fingerprints.compare_with_edits(table(ready, list(enumerate(texts)))).collect()}
+    for i, own in enumerate(texts):
+        following, cut, r = texts[(i + 1) % 12], len(own) // 4, got[i]
+        edited = own[: len(own) - cut] + following[:cut]
+        prints = [chunk_fingerprints.fingerprint(t) for t in (own, edited, following)]
+        assert (r.n_chars, r.edited_sha256) == (len(own), hashlib.sha256(edited.encode()).hexdigest())
+        assert (r.fingerprint, r.edited_fingerprint) == tuple(prints[:2])
+        assert (r.near_edited, r.near_next) == tuple(chunk_fingerprints.likeness(prints[0], p) for p in prints[1:])
+
+
 def test_url_rules_and_vocabulary(ready):
     urls = ["http://Sub.Example.com/de/x?q", "http://a.net", "http://a.net/b", "x://b.org/porn/", "x://b.org/essex", None, "nothing"]
     pages = ready.createDataFrame(list(enumerate(urls)), "page_id long, url string")
