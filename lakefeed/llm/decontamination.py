@@ -121,8 +121,8 @@ def without_benchmark(docs: DataFrame, items: DataFrame) -> DataFrame:
     """The documents that hold no benchmark item, unchanged."""
     # An id may be missing or stand for several texts, so the text is part of the key.
     key = F.concat_ws(" ", F.col("doc_id").cast("string"), F.md5("text"))
-    leaked = find_items(docs.select(key.alias("doc_id"), "text"), items).select(F.col("doc_id").alias("leaked")).distinct()
-    return docs.join(leaked, key == F.col("leaked"), "left_anti")
+    leaked = find_items(docs.select(key.alias("doc_id"), "text"), items).select(F.col("doc_id").alias("__leaked")).distinct()
+    return docs.join(leaked, key == F.col("__leaked"), "left_anti")
 
 
 def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:

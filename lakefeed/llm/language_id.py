@@ -39,13 +39,14 @@ def identify_languages(
 
     The text gives a likelihood per language from hashed words; the declared
     ``lang`` attribute and a country suffix each favour their language by the
-    given trust.  Hosts add a prior: the languages found on the host, smoothed
-    towards those of its registered domain and these towards the whole crawl.
+    given trust.  Hosts add a prior: the languages found on the host's other pages,
+    smoothed towards those of its registered domain and these towards the whole crawl.
     A page without text, markup and address gets the crawl's most frequent
     language.  Equal probabilities go to the first language by name.  Pages are
     told apart by id, address and markup, and repeated rows give one row each.
     Without labelled documents the result is empty.
     """
+    docs = docs.select(F.lower("lang").alias("lang"), "text")
     languages = [r[0] for r in docs.filter("lang is not null and text is not null").select("lang").distinct().orderBy("lang").collect()]
     if not languages:
         return pages.select("page_id", F.lit(None).cast("string").alias("lang"), F.lit(None).cast("double").alias("probability")).limit(0)
@@ -88,14 +89,14 @@ def identify_languages(
     domains = hosts.groupBy("domain").agg(F.sum("n").alias("dn"), *[F.sum(f"h_{x}").alias(f"d_{x}") for x in languages])
     crawl = domains.agg(F.sum("dn").alias("n"), *[F.sum(f"d_{x}").alias(x) for x in languages]).first()
     whole = {x: ((crawl[x] or 0.0) + 1) / ((crawl["n"] or 0) + len(languages)) for x in languages}
-    priors = hosts.join(domains, "domain").select(
-        "host",
-        *[
-            F.log((F.col(f"h_{x}") + smoothing * (F.col(f"d_{x}") + smoothing * whole[x]) / (F.col("dn") + smoothing)) / (F.col("n") + smoothing)).alias(f"p_{x}")
-            for x in languages
-        ],
-    )
-    fused = evidence.join(priors, "host").select("page_id", *[(F.col(x) + F.col(f"p_{x}")).alias(x) for x in languages])
+
+    def prior(language: str, own: Column) -> Column:
+        """Log share of a language among the other pages of the host."""
+        domain = (F.col(f"d_{language}") - own + smoothing * whole[language]) / (F.col("dn") - 1 + smoothing)
+        return F.log((F.col(f"h_{language}") - own + smoothing * domain) / (F.col("n") - 1 + smoothing))
+
+    placed = evidence.drop("domain").join(hosts.join(domains, "domain").drop("domain"), "host")
+    fused = placed.select("page_id", *[(F.col(x) + prior(x, own)).alias(x) for own, x in zip(shares(), languages)])
     ranked = F.array(*[F.struct((-s).alias("minus"), F.lit(x).alias("lang")) for s, x in zip(shares(), languages)])
     return fused.select("page_id", F.array_min(ranked).alias("best")).select("page_id", "best.lang", (-F.col("best.minus")).alias("probability"))
 

@@ -132,11 +132,12 @@ def mix_sources(
     if not keep_columns:
         return result.select("doc_id", *added)
     twin = Window.partitionBy("doc_id", "source", "text_key").orderBy("start")
-    full = docs.select(*keep).withColumn("text_key", F.xxhash64("text"))
-    full = full.withColumn("twin", F.row_number().over(Window.partitionBy("doc_id", "source", "text_key").orderBy("text_key")))
-    on = ("doc_id", "source", "text_key", "twin")
-    mixed = result.withColumn("twin", F.row_number().over(twin)).select(*[F.col(c).alias(f"mixed_{c}") for c in on], *added)
-    return full.join(mixed, [F.col(c).eqNullSafe(F.col(f"mixed_{c}")) for c in on]).select(*keep, *added)
+    # The input may have columns of any other name.
+    full = docs.select(*keep).withColumn("__text_key", F.xxhash64("text"))
+    full = full.withColumn("__twin", F.row_number().over(Window.partitionBy("doc_id", "source", "__text_key").orderBy("__text_key")))
+    on = {"doc_id": "doc_id", "source": "source", "text_key": "__text_key", "twin": "__twin"}
+    mixed = result.withColumn("twin", F.row_number().over(twin)).select(*[F.col(c).alias(f"__mixed_{c}") for c in on], *added)
+    return full.join(mixed, [F.col(own).eqNullSafe(F.col(f"__mixed_{c}")) for c, own in on.items()]).select(*keep, *added)
 
 
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -221,3 +221,22 @@ def test_empty_tables(ready):
         mixing.mix_sources(docs), chunk_fingerprints.compare_with_edits(docs), license_scan.scan_notices(docs),
     ):
         assert result.count() == 0
+
+
+def test_stages_keep_columns_of_any_name(ready):
+    names = ["own_digest", "kept_id", "cut_id", "cut_digest", "cut_spans", "leaked", "text_key", "twin", "mixed_doc_id"]
+    passage = prose(70, 70)
+    docs = table(ready, [(i, prose(i, 30) + " " + passage) for i in range(1, 4)]).withColumns({c: F.lit(c) for c in names})
+    items = ready.createDataFrame([(1, prose(99, 30))], "item_id long, text string")
+    for stage in (
+        near_duplicates.keep_one_of_each, repeated_passages.cut_repeats, lambda d: decontamination.without_benchmark(d, items), mixing.mix_sources,
+    ):
+        rows = stage(docs).collect()
+        assert rows and all(r[c] == c for r in rows for c in names)
+
+
+def test_language_labels_in_any_case_are_one_language(ready):
+    # Made-up pages and labelled texts.
+    docs = ready.createDataFrame([("en", "the house and the sea"), ("EN", "the tree"), ("fr", "la mer et la maison")], "lang string, text string")
+    pages = ready.createDataFrame([(1, "http://a.com", "<p>the sea and the house</p>"), (2, "http://b.com", "<p>la maison</p>")], "page_id long, url string, html string")
+    assert {r.page_id: r.lang for r in language_id.identify_languages(pages, docs).collect()} == {1: "en", 2: "fr"}
