@@ -109,10 +109,13 @@ def decode_payload(
     value_col: str = "value",
     keep: list[str] | None = None,
     key_map: Mapping[str, str] | None = None,
+    only_where: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """Add the declared fields and ``error_type`` to every row.
 
     ``keep`` lists the input columns to carry along (all of them by default).
+    A field named in ``only_where`` is declared only for rows where that
+    condition on the kept columns holds.
     The payload is parsed once, by a one-row generator the optimizer keeps
     apart; key lookups, JSON kinds and typed values are plain projections
     fused into generated code; the typed values and the error leave through a
@@ -132,10 +135,15 @@ def decode_payload(
         alone(F.col("__w"))
         & F.ltrim(F.col("__text"), F.lit(" \t\r\n")).startswith("{")
     )
+    where = only_where or {}
+
+    def looked_for(name: str, found: Column) -> Column:
+        return F.when(where[name], found) if name in where else found
+
     paths = [f"$[0]{_key_path(key_map.get(n, n))[1:]}" for n in names]
     looked_up = parsed.select(
         *[F.col(f"`{c}`") for c in kept], "__empty", one_object.alias("__one"),
-        *[F.try_variant_get("__w", p, "variant").alias(f"__f{i}") for i, p in enumerate(paths)],
+        *[looked_for(n, F.try_variant_get("__w", p, "variant")).alias(f"__f{i}") for i, (n, p) in enumerate(zip(names, paths))],
     )
     kinds = looked_up.select("*", *[F.schema_of_variant(f"__f{i}").alias(f"__k{i}") for i in range(len(names))])
     vals, all_ok = [], F.lit(True)

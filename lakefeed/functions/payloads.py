@@ -55,27 +55,20 @@ TOPIC_SCHEMAS = [
 def classify_messages(envelope: DataFrame) -> DataFrame:
     """Every message with its ``error_type`` under its topic's schema.
 
-    Each topic family is decoded by its own schema on its own rows, and the
-    families are put back together with the unchecked topics; every message
-    appears exactly once.
+    Every payload is parsed once; which fields it must keep to depends on its
+    topic.  Messages of other topics are not checked.
     """
     cols = envelope.columns
     # Envelope columns travel under private names: payload fields may share them.
     carried = envelope.select(*[F.col(f"`{c}`").alias(f"__m_{c}") for c in cols])
-    keep = [f"__m_{c}" for c in cols]
-    checked = F.lit(False)
-    parts = []
+    topic, checked, only_where, fields = "__m_topic", F.lit(False), {}, []
     for kind, name, schema in TOPIC_SCHEMAS:
-        cond = (F.col("topic") == F.lit(name)) if kind == "exact" else topic_matches(name)
-        carried_cond = (F.col("__m_topic") == F.lit(name)) if kind == "exact" else topic_matches(name, "__m_topic")
-        checked = checked | cond
-        family = decode_payload(carried.where(carried_cond), schema, value_col="__m_value", keep=keep)
-        parts.append(family.select(*[F.col(f"__m_{c}").alias(c) for c in cols], "error_type"))
-    rest = envelope.where(~checked | F.col("topic").isNull()).select(*cols, F.lit(None).cast("string").alias("error_type"))
-    out = rest
-    for part in parts:
-        out = out.unionByName(part)
-    return out
+        family = (F.col(topic) == F.lit(name)) if kind == "exact" else topic_matches(name, topic)
+        checked = checked | family
+        only_where |= dict.fromkeys(schema.names, family)
+        fields += schema.fields
+    decoded = decode_payload(carried, StructType(fields), value_col="__m_value", keep=carried.columns, only_where=only_where)
+    return decoded.select(*[F.col(f"__m_{c}").alias(c) for c in cols], F.when(checked, F.col("error_type")).alias("error_type"))
 
 
 _KINDS = {
