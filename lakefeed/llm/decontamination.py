@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,115 +10,127 @@ from pyspark.sql import functions as F
 from lakefeed.llm.text import SHINGLE_WORDS, prepare, stored
 from lakefeed.session import read_source
 
-#: Window sizes in words, multiples of 8.  An item is indexed by the largest one that fits 1.5 times.
-WINDOWS = (8, 24)
-#: Largest number of index rows that is broadcast; a larger index is joined by shuffle.
-BROADCAST_ROWS = 2_000_000
-BLOCKS = 4
-#: Bits of a word hash are counted in 14 half-bytes, and those of wide windows in 7 bytes.
-HALF_BYTES, LOW_HALVES, BYTES = 0x11111111111111, 0x0F0F0F0F0F0F0F, 0x01010101010101
+#: Window widths in words.  An item is read in the widest windows that fit into it twice.
+WIDTHS = (5, 8, 12, 16, 24)
+#: Index rows that are broadcast at once.  A larger benchmark is searched for in several parts.
+BROADCAST_ROWS = 1_000_000
+BLOCKS, BLOCK_BITS = 4, 14
+#: The lowest and the highest bit of seven bytes.  The eighth would overflow a signed long.
+LOW_BITS, HIGH_BITS = 0x01010101010101, 0x80808080808080
 
 
 def words_of(text: str) -> str:
     return f"array_remove(split(lower({text}), '[^\\\\p{{L}}\\\\p{{N}}_]+'), '')"
 
 
-def four_word_counts(step: int) -> str:
-    """Bit counts of the hashes ``h`` of every four words, starting at each ``step``-th word."""
-    counts = [
-        " + ".join(f"(shiftrightunsigned(h[p + {i}], {q}) & {HALF_BYTES}L)" for i in range(4)) for q in range(BLOCKS)
-    ]
-    return f"transform(if(size(h) < 4, array(), sequence(0, size(h) - 4, {step})), p -> array({', '.join(counts)}))"
-
-
-def windows_of(width: int, step: int, stride: int) -> str:
-    """Windows of ``width`` words: size, first word (from 1) and SimHash in four 14-bit blocks.
+def computed_once(table: DataFrame, name: str, value: str | Column) -> DataFrame:
+    """Add a column that later lambdas may read without computing it again for every element."""
+    value = F.expr(value) if isinstance(value, str) else value
+    return table.withColumn(name, F.explode(F.array(value)))
 
-    Bytes count up to ``width`` and an offset lifts counts over half of it into
-    the top bit of their byte.
-    """
-    apart, offset, top = 4 // step, BYTES * (127 - width // 2), BYTES * 128
-    blocks = []
-    for q in range(BLOCKS):
-        eights = [f"(c[k + {i * apart}][{q}] + c[k + {(i + 1) * apart}][{q}])" for i in range(0, width // 4, 2)]
-        even = " + ".join(f"({x} & {LOW_HALVES}L)" for x in eights)
-        odd = " + ".join(f"(shiftright({x}, 4) & {LOW_HALVES}L)" for x in eights)
-        blocks.append(f"(({even} + {offset}L) & {top}L) | shiftright(({odd} + {offset}L) & {top}L, 1)")
-    last = f"size(c) - 1 - {(width // 4 - 1) * apart}"
-    return (
-        f"transform(if({last} < 0, array(), sequence(0, {last}, {stride // step})), "
-        f"k -> struct({width} as width, k * {step} + 1 as at, array({', '.join(blocks)}) as sim))"
-    )
 
-
-def windows(table: DataFrame, sizes: Sequence[int], every_word: bool) -> DataFrame:
-    """One row per window of the word hashes ``h``, at every word or at half-window steps."""
-    step = 1 if every_word else 4
-    parts = ", ".join(windows_of(w, step, 1 if every_word else w // 2) for w in sizes)
-    counted = table.withColumn("c", F.expr(four_word_counts(step))).drop("h")
-    return counted.withColumn("win", F.expr(f"explode(concat({parts}))")).select(*[x for x in counted.columns if x != "c"], "win.*")
-
-
-def shingle_weights(words: str, first: str, count: str) -> Column:
-    """Shingles of a run of words; the weight of a shingle is its length in letters."""
-    n = SHINGLE_WORDS
-    return F.expr(
-        f"array_distinct(transform(sequence({first}, greatest({first}, {first} + {count} - {n})), "
-        f"p -> array_join(slice({words}, p, {n}), ' ')))"
-    )
+def shingle_keys(words: str) -> str:
+    """One hash for every five words that follow each other."""
+    run = ", ".join(f"{words}[p + {i}]" for i in range(SHINGLE_WORDS))
+    return f"transform(sequence(0, size({words}) - {SHINGLE_WORDS}), p -> xxhash64({run}))"
 
 
-def find_items(
-    docs: DataFrame, items: DataFrame, similarity: float = 0.8, radius: int = 3, sizes: Sequence[int] = WINDOWS
-) -> DataFrame:
-    """Pairs of ``doc_id`` and ``item_id`` where the document holds the item.
+def simhash(hashes: str, width: str) -> str:
+    """56 bits, each the majority of that bit in ``width`` hashes (127 at most).
 
-    Document windows are read at half-window steps and item windows at every
-    word, so an item in a document always has a window in common with it.
-    Fingerprints of up to ``radius`` (under four) different bits agree in one
-    of four blocks, so none within the radius is missed.  A hit is then read at
-    the item's place in the document: the shared five-word shingles, weighted
-    by length, must reach ``similarity`` of the union.  Items under 12 words
-    are looked up only as whole windows of 8; shorter ones are no evidence and
-    never found.  Null and empty texts match nothing; repeated rows give one pair.
+    Eight sums count seven bits each, one in every byte.  An offset lifts counts
+    over half of the width into the highest bit of their byte.
     """
-    if not 0 <= radius < BLOCKS:
-        raise ValueError(f"radius must be from 0 to {BLOCKS - 1}")
-    if any(width % 8 or width > 120 for width in sizes):
-        raise ValueError("window sizes must be multiples of 8 up to 120")
-    hashed = F.expr(f"transform({words_of('text')}, w -> xxhash64(w))").alias("h")
-    fitting = F.lit(sizes[0])
-    for width in sizes[1:]:
-        fitting = F.when(F.col("words") >= 1.5 * width, width).otherwise(fitting)
-    index = windows(items.select("item_id", hashed).withColumn("words", F.size("h")), sizes, True).filter(F.col("width") == fitting)
-    index = stored(
-        index.select("item_id", "width", F.col("at").alias("item_at"), F.col("sim").alias("item_sim"), F.posexplode("sim").alias("q", "block")),
-        "benchmark-index",
+    offset = f"{LOW_BITS}L * (127 - {width} div 2)"
+    sums = [f"aggregate({hashes}, {offset}, (s, x) -> s + (shiftrightunsigned(x, {q}) & {LOW_BITS}L))" for q in range(8)]
+    return " | ".join(f"shiftleft(shiftrightunsigned({s} & {HIGH_BITS}L, 7), {q})" for q, s in enumerate(sums))
+
+
+def with_blocks(table: DataFrame) -> DataFrame:
+    """One row for each block of the fingerprint ``sim``."""
+    blocks = [f"shiftrightunsigned(sim, {q * BLOCK_BITS}) & {2**BLOCK_BITS - 1}L" for q in range(BLOCKS)]
+    return table.select("*", F.posexplode(F.expr(f"array({', '.join(blocks)})")).alias("q", "block"))
+
+
+def item_windows(items: DataFrame) -> DataFrame:
+    """Windows of every item: its first and last ``width`` words and those at each third of a width between."""
+    width = reduce(lambda narrower, w: F.when(F.size("iw") >= 2 * w, w).otherwise(narrower), WIDTHS[1:], F.lit(WIDTHS[0]))
+    starts = "array_union(sequence(1, size(iw) - width + 1, greatest(1, width div 3)), array(size(iw) - width + 1))"
+    placed = items.withColumn("width", width).withColumn("item_at", F.explode(F.expr(starts)))
+    hashed = computed_once(placed, "h", "transform(slice(iw, item_at, width), x -> xxhash64(x))")
+    return hashed.select("item", "width", "item_at", F.expr(simhash("h", "width")).alias("sim"))
+
+
+def shingle_set(words: str) -> str:
+    return f"array_distinct(transform(sequence(1, size({words}) - {SHINGLE_WORDS - 1}), p -> array_join(slice({words}, p, {SHINGLE_WORDS}), ' ')))"
+
+
+def search(worded: DataFrame, items: DataFrame, index: DataFrame, similarity: float, radius: int) -> DataFrame:
+    """Pairs found for items few enough to be broadcast; texts stay where they are read."""
+    widths = index.select("item", "width").distinct()
+    keys = items.join(widths, "item").select("width", F.explode(F.expr(shingle_keys("iw"))).alias("key")).distinct()
+    starts = worded.select("doc_id", "dw", F.posexplode(F.expr(shingle_keys("dw"))).alias("at", "key")).join(F.broadcast(keys), "key")
+    starts = starts.filter(F.col("at") + F.col("width") <= F.size("dw"))
+    hashed = computed_once(starts, "h", "transform(slice(dw, at + 1, width), x -> xxhash64(x))")
+    windows = computed_once(hashed, "sim", simhash("h", "width")).select("doc_id", "dw", "at", "width", "sim")
+    known = with_blocks(index).withColumnRenamed("sim", "item_sim")
+    # Fingerprints that agree in several blocks meet in the first of these alone.
+    differ = F.expr("sim ^ item_sim")
+    first = reduce(
+        lambda later, q: F.when(differ.bitwiseAND(F.lit((2**BLOCK_BITS - 1) << (q * BLOCK_BITS))) == 0, q).otherwise(later),
+        reversed(range(BLOCKS - 1)), F.lit(BLOCKS - 1),
     )
-    small = index.count() <= BROADCAST_ROWS
-    parts = windows(docs.select("doc_id", hashed), sizes, False).select("*", F.posexplode("sim").alias("q", "block"))
-    distance = " + ".join(f"bit_count(sim[{q}] ^ item_sim[{q}])" for q in range(BLOCKS))
-    hits = parts.join(F.broadcast(index) if small else index, ["width", "q", "block"]).filter(F.expr(f"{distance} <= {radius}")).select(
-        "doc_id", "item_id", (F.col("at") - F.col("item_at") + 1).alias("place")
+    hits = with_blocks(windows).join(F.broadcast(known), ["width", "q", "block"]).filter(
+        (F.bit_count(differ) <= radius) & (F.col("q") == first)
     )
-    hits = stored(hits.distinct(), "benchmark-hits")
-    item_words = items.select("item_id", F.expr(words_of("text")).alias("iw")).filter("size(iw) > 0")
-    texts = docs.select(F.col("doc_id").alias("id"), "text")
-    checked = (
-        texts.join(hits, F.col("id").eqNullSafe(F.col("doc_id"))).withColumn("dw", F.expr(words_of("text"))).drop("text", "id")
-        .join(item_words.withColumnRenamed("item_id", "item"), F.col("item").eqNullSafe(F.col("item_id")))
-        .withColumn("dw", F.expr("slice(dw, greatest(place, 1), size(iw) + least(place - 1, 0))"))
-        .select("doc_id", "item_id", shingle_weights("dw", "1", "size(dw)").alias("a"), shingle_weights("iw", "1", "size(iw)").alias("b"))
+    place = F.col("at") + 2 - F.col("item_at")
+    there = hits.join(F.broadcast(items), "item").withColumn("place", place).withColumn(
+        "there", F.expr("slice(dw, greatest(place, 1), size(iw) + least(place - 1, 0))")
     )
+    sets = computed_once(there.filter(F.size("there") >= SHINGLE_WORDS), "a", shingle_set("there"))
     weight = "aggregate({0}, 0L, (s, x) -> s + length(x))"
     shared, union = weight.format("array_intersect(a, b)"), weight.format("array_union(a, b)")
-    return checked.withColumn("similarity", F.expr(f"({shared}) / ({union})")).filter(F.col("similarity") >= similarity).groupBy(
-        "doc_id", "item_id"
-    ).agg(F.max("similarity").alias("similarity"))
+    return sets.select("doc_id", "item_id", F.expr(f"({shared}) / ({union})").alias("similarity")).filter(F.col("similarity") >= similarity)
+
+
+def find_items(docs: DataFrame, items: DataFrame, similarity: float = 0.8, radius: int = 3) -> DataFrame:
+    """Pairs of ``doc_id`` and ``item_id`` where the document holds the item, and their best ``similarity``.
+
+    An item is indexed by the SimHash of windows about half as long as itself
+    (24 words at most), so that one changed word cannot hit all of them.  A
+    document is read in windows of these widths from every word at which five
+    words of some item begin; no other place can hold one.  Fingerprints of up
+    to ``radius`` (under four) different bits agree in one of four blocks, so
+    none within the radius is missed.  A hit is then read at the item's place in
+    the document: the shared five-word shingles, weighted by length, must reach
+    ``similarity`` of the union.  Items under five words are no evidence and
+    never found.  Null and empty texts match nothing; repeated rows give one
+    pair.  Documents are never shuffled: the index is broadcast, a large one in
+    parts, each with its own pass over the documents.
+    """
+    if not 0 <= radius < BLOCKS:
+        raise ValueError(f"radius must be from 0 to {BLOCKS - 1}")
+    known = items.select("item_id", F.expr(words_of("text")).alias("iw")).filter(F.size("iw") >= SHINGLE_WORDS).distinct()
+    known = computed_once(known.withColumn("item", F.xxhash64("item_id", "iw")), "b", shingle_set("iw"))
+    known = stored(known, "benchmark-items")
+    index = stored(item_windows(known), "benchmark-index")
+    rows = known.agg(F.sum(F.size("iw"))).first()[0] or 0
+    parts = 1 + rows // BROADCAST_ROWS
+    worded = computed_once(docs.select("doc_id", "text").filter("text is not null"), "dw", words_of("text")).select("doc_id", "dw")
+    worded = worded.filter(F.size("dw") >= SHINGLE_WORDS)
+    found = [
+        search(worded, known.filter(F.pmod("item", F.lit(parts)) == n), index.filter(F.pmod("item", F.lit(parts)) == n), similarity, radius)
+        for n in range(parts)
+    ]
+    return reduce(DataFrame.union, found).groupBy("doc_id", "item_id").agg(F.max("similarity").alias("similarity"))
 
 
 def without_benchmark(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """The documents that hold no benchmark item, unchanged."""
+    """The documents that hold no benchmark item, unchanged.
+
+    Columns of any name are kept.  Repeated rows stay or go together, and so do
+    all rows with one id and text.
+    """
     # An id may be missing or stand for several texts, so the text is part of the key.
     key = F.concat_ws(" ", F.col("doc_id").cast("string"), F.md5("text"))
     leaked = find_items(docs.select(key.alias("doc_id"), "text"), items).select(F.col("doc_id").alias("__leaked")).distinct()
