@@ -181,9 +181,10 @@ def test_url_rules_and_vocabulary(ready):
 
 
 def test_notices_are_found_at_any_place(ready):
-    docs = table(ready, [(i, f"{prose(i, i)} {license_scan.NOTICES[i % 8][1]} {prose(i + 40, 50)}") for i in range(32)] + odd_rows())
-    got = {(r.doc_id, r.notice) for r in license_scan.scan_notices(docs).collect()}
-    assert got >= {(i, license_scan.NOTICES[i % 8][0]) for i in range(32)}
+    rows = [(i, name, f"{prose(i, i)} {wording} {prose(i + 80, 50)}") for i, (_, name, wording) in enumerate(license_scan.NOTICES * 3)]
+    docs = table(ready, [(i, body) for i, _, body in rows] + odd_rows())
+    got = license_scan.scan_notices(docs).collect()
+    assert sorted((r.doc_id, r.notice) for r in got) == [(i, name) for i, name, _ in rows] and {r.containment for r in got} == {1.0}
 
 
 def test_revisits_take_the_latest_earlier_response(ready):
