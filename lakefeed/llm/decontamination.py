@@ -30,9 +30,9 @@ def computed_once(table: DataFrame, name: str, value: str | Column) -> DataFrame
 
 
 def shingle_keys(words: str) -> str:
-    """One hash for every five words that follow each other."""
-    run = ", ".join(f"{words}[p + {i}]" for i in range(SHINGLE_WORDS))
-    return f"transform(sequence(0, size({words}) - {SHINGLE_WORDS}), p -> xxhash64({run}))"
+    """One hash for every five words that follow each other, of the first, third and fifth: equal runs have equal keys."""
+    last = SHINGLE_WORDS - 1
+    return f"transform(sequence(0, size({words}) - {SHINGLE_WORDS}), p -> xxhash64({words}[p], {words}[p + {last // 2}], {words}[p + {last}]))"
 
 
 def simhash(hashes: str, width: str) -> str:
@@ -69,7 +69,9 @@ def search(worded: DataFrame, items: DataFrame, index: DataFrame, similarity: fl
     """Pairs found for items few enough to be broadcast; texts stay where they are read."""
     widths = index.select("item", "width").distinct()
     keys = items.join(widths, "item").select("width", F.explode(F.expr(shingle_keys("iw"))).alias("key")).distinct()
-    starts = worded.select("doc_id", "dw", F.posexplode(F.expr(shingle_keys("dw"))).alias("at", "key")).join(F.broadcast(keys), "key")
+    # The keys are a column of their own, so that exploding them runs in generated code and does not copy the words.
+    keyed = computed_once(worded, "keys", shingle_keys("dw"))
+    starts = keyed.select("doc_id", "dw", F.posexplode("keys").alias("at", "key")).join(F.broadcast(keys), "key")
     starts = starts.filter(F.col("at") + F.col("width") <= F.size("dw"))
     hashed = computed_once(starts, "h", "transform(slice(dw, at + 1, width), x -> xxhash64(x))")
     windows = computed_once(hashed, "sim", simhash("h", "width")).select("doc_id", "dw", "at", "width", "sim")
