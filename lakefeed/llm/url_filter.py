@@ -12,10 +12,21 @@ from pyspark.sql import functions as F
 from lakefeed.llm.text import prepare
 from lakefeed.session import read_source
 
-#: One of these words rejects a URL.
-STRICT_TERMS = ("porn", "porno", "xxx", "hentai", "camgirl", "camgirls", "bdsm", "milf", "xvideos", "escorts")
-#: Several different ones of these reject a URL.
-SOFT_TERMS = ("sex", "sexy", "nude", "adult", "hot", "girls", "casino", "poker", "betting", "viagra", "dating", "webcam")
+#: One of these words rejects a URL: adult sites, then gambling and pharmacy spam.
+STRICT_TERMS = (
+    "porn", "porno", "pornhub", "xxx", "hentai", "camgirl", "camgirls", "camsex", "sexcam", "bdsm", "milf", "milfs",
+    "xvideos", "xhamster", "redtube", "youporn", "escorts", "blowjob", "cumshot", "gangbang", "hardcoresex", "onlinecasino",
+    "casinobonus", "sportsbetting", "buyviagra", "buycialis", "cheapviagra", "cheapcialis", "onlinepharmacy",
+)
+#: Several different ones of these reject a URL: adult, gambling and pharmacy words, then the words that sell them.
+SOFT_TERMS = (
+    "sex", "sexy", "nude", "nudes", "naked", "adult", "adults", "hot", "girls", "babes", "teen", "erotic", "erotica", "fetish", "escort",
+    "webcam", "webcams", "cams", "dating", "hookup", "swingers", "lingerie", "stripper",
+    "casino", "casinos", "poker", "betting", "bet", "bets", "bookmaker", "roulette", "blackjack", "baccarat", "slots", "jackpot",
+    "gambling", "lottery", "wager",
+    "viagra", "cialis", "levitra", "xanax", "valium", "tramadol", "ambien", "phentermine", "pills", "pharmacy", "prescription", "steroids",
+    "cheap", "free", "win", "bonus", "discount",
+)
 #: Host and path prefix, and what happens to URLs below them.
 RULES = (("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow"))
 
