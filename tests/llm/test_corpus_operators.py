@@ -52,6 +52,19 @@ def test_a_chain_of_edits_is_one_group_whichever_text_leads(ready):
     assert {r.class_id for r in got} == {0}
 
 
+def test_texts_that_share_only_a_part_are_not_read_in_pairs(ready, monkeypatch):
+    compared, verified = [], near_duplicates.verified
+
+    def counted(pairs, *args):
+        compared.append(pairs.count())
+        return verified(pairs, *args)
+
+    monkeypatch.setattr(near_duplicates, "verified", counted)
+    docs = table(ready, [(i, f"{prose(500, 150)} {prose(501 + i, 150)}") for i in range(40)])
+    assert {r.class_id for r in near_duplicates.near_duplicate_groups(docs).collect()} == set(range(40))
+    assert sum(compared) <= 40
+
+
 def test_different_texts_without_id_or_under_one_id_stay(ready):
     texts = [prose(30 + i, 60) for i in range(5)]
     docs = table(ready, [(None, texts[0]), (None, texts[1]), (7, texts[2]), (7, texts[3]), (None, texts[4]), (None, texts[4])])
