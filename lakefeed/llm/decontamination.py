@@ -65,14 +65,27 @@ def shingle_set(words: str) -> str:
     return f"array_distinct(transform(sequence(1, size({words}) - {SHINGLE_WORDS - 1}), p -> array_join(slice({words}, p, {SHINGLE_WORDS}), ' ')))"
 
 
-def search(worded: DataFrame, items: DataFrame, index: DataFrame, similarity: float, radius: int) -> DataFrame:
-    """Pairs found for items few enough to be broadcast; texts stay where they are read."""
-    widths = index.select("item", "width").distinct()
-    keys = items.join(widths, "item").select("width", F.explode(F.expr(shingle_keys("iw"))).alias("key")).distinct()
+def window_starts(worded: DataFrame, items: DataFrame, index: DataFrame) -> DataFrame:
+    """Places where a document is to be read: ``at`` in ``dw``, the words around that place.
+
+    A long document may have as many places as words.  So each carries only as
+    many words as the longest item of its width needs on either side.
+    """
+    sized = items.join(index.select("item", "width").distinct(), "item")
+    reach = sized.groupBy("width").agg(F.max(F.size("iw")).alias("reach"))
+    keys = sized.select("width", F.explode(F.expr(shingle_keys("iw"))).alias("key")).distinct().join(F.broadcast(reach), "width")
     # The keys are a column of their own, so that exploding them runs in generated code and does not copy the words.
     keyed = computed_once(worded, "keys", shingle_keys("dw"))
     starts = keyed.select("doc_id", "dw", F.posexplode("keys").alias("at", "key")).join(F.broadcast(keys), "key")
-    starts = starts.filter(F.col("at") + F.col("width") <= F.size("dw"))
+    return starts.filter(F.col("at") + F.col("width") <= F.size("dw")).select(
+        "doc_id", "width", F.expr("slice(dw, greatest(at + 2 - reach, 1), reach + least(at + 1, reach) - 1)").alias("dw"),
+        F.expr("least(at, reach - 1)").alias("at"),
+    )
+
+
+def search(worded: DataFrame, items: DataFrame, index: DataFrame, similarity: float, radius: int) -> DataFrame:
+    """Pairs found for items few enough to be broadcast; texts stay where they are read."""
+    starts = window_starts(worded, items, index)
     hashed = computed_once(starts, "h", "transform(slice(dw, at + 1, width), x -> xxhash64(x))")
     windows = computed_once(hashed, "sim", simhash("h", "width")).select("doc_id", "dw", "at", "width", "sim")
     known = with_blocks(index).withColumnRenamed("sim", "item_sim")
@@ -124,6 +137,9 @@ def find_items(docs: DataFrame, items: DataFrame, similarity: float = 0.8, radiu
         search(worded, known.filter(F.pmod("item", F.lit(parts)) == n), index.filter(F.pmod("item", F.lit(parts)) == n), similarity, radius)
         for n in range(parts)
     ]
+    if parts > 1:
+        # One after the other, or the broadcasts of all parts would be held at the same time.
+        found = [stored(part, "benchmark-finds") for part in found]
     return reduce(DataFrame.union, found).groupBy("doc_id", "item_id").agg(F.max("similarity").alias("similarity"))
 
 

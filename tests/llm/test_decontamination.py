@@ -60,3 +60,11 @@ def test_edited_items_are_found_down_to_the_similarity(ready, monkeypatch, rows_
     assert len(alike) > 50 and {(r.doc_id, r.item_id) for r in found} == {(n, n) for n in alike}
     # A window one word further on may read an item with an edited end slightly better.
     assert all(0 <= round(r.similarity - expected[r.doc_id], 9) < 0.02 for r in found)
+
+
+def test_a_long_document_that_repeats_an_item_fits_into_memory(ready):
+    # Made up for the test: every word of the document is a place to be read.
+    item = " ".join(prose(random.Random(3), 40))
+    docs = ready.createDataFrame([(1, " ".join([item] * 500)), (2, item)], "doc_id long, text string")
+    found = decontamination.find_items(docs, ready.createDataFrame([(7, item)], "item_id long, text string")).collect()
+    assert sorted(tuple(r) for r in found) == [(1, 7, 1.0), (2, 7, 1.0)]
