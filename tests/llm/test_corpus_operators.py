@@ -97,6 +97,27 @@ def test_a_part_in_an_earlier_document_hides_no_passage(ready):
     assert [(r.doc_id, r.source_id, r.first, r.last) for r in got] == [(3, 2, 0, len(passage))]
 
 
+def test_parts_in_earlier_documents_hide_no_edited_passage(ready):
+    texts = []
+    for n in range(30):
+        passage = prose(300 + n, 80).split()
+        edited = passage[:20] + ["changed"] + passage[21:58] + ["changed"] + passage[59:]
+        parts = [passage[:19], passage[22:40], passage[40:57], passage[60:]]
+        texts += [(10 * n + i, f"{prose(1000 + 10 * n + i, 40)} {' '.join(part)} {prose(2000 + 10 * n + i, 40)}") for i, part in enumerate(parts)]
+        texts += [(10 * n + 4, f"{prose(400 + n, 40)} {' '.join(passage)}"), (10 * n + 5, f"{' '.join(edited)} {prose(500 + n, 40)}")]
+    got = repeated_passages.repeated_passages(table(ready, texts)).collect()
+    assert sorted((r.doc_id, r.source_id) for r in got) == [(10 * n + 5, 10 * n + 4) for n in range(30)]
+
+
+def test_a_frequent_part_hides_no_exact_passage(ready):
+    passage = prose(31, 60)
+    part = " ".join(passage.split()[8:53])
+    texts = [(i, f"{prose(600 + i, 30)} {part} {prose(700 + i, 30)}") for i in range(20)]
+    texts += [(i, f"{prose(600 + i, 40)} {passage}") for i in range(20, 40)]
+    got = repeated_passages.repeated_passages(table(ready, texts)).collect()
+    assert sorted((r.doc_id, r.source_id) for r in got if r.last - r.first == len(passage)) == [(i, 20) for i in range(21, 40)]
+
+
 def test_a_line_repeated_in_both_documents_is_a_passage(ready):
     lines = " ".join([prose(26, 13)] * 5)
     got = repeated_passages.repeated_passages(table(ready, [(1, f"{prose(27, 30)} {lines}"), (2, f"{lines} {prose(28, 30)}")])).collect()
